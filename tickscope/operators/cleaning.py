@@ -24,14 +24,16 @@ TYPED_COLUMNS = ("symbol", "price", "volume", "side", "timestamp", "ts")
 REJECT_RULES = ("time", "price", "volume", "side", "symbol")
 
 
-def type_trade_text(df: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
+def type_trade_text(df: DataFrame, text_col: str, keep: Sequence[str],
+                    extra_fields: Sequence[str] = ()) -> DataFrame:
     """Type the JSON trade record held in ``text_col``.
 
     Text fields keep their JSON text; price and volume become doubles (NULL
     when they do not read as numbers); ``ts`` is the parsed trade time. A value
-    that is not one JSON object gives NULL in every field.
+    that is not one JSON object gives NULL in every field. ``extra_fields``
+    are carried as text after the trade fields.
     """
-    parsed = df.select(*keep, parse_object(F.col(text_col), TRADE_FIELDS).alias("_rec"))
+    parsed = df.select(*keep, parse_object(F.col(text_col), (*TRADE_FIELDS, *extra_fields)).alias("_rec"))
     rec = F.col("_rec")
     typed = parsed.select(
         *keep,
@@ -40,6 +42,7 @@ def type_trade_text(df: DataFrame, text_col: str, keep: Sequence[str]) -> DataFr
         number_from_json_text(object_field(rec, "volume")).alias("volume"),
         object_field(rec, "side").alias("side"),
         object_field(rec, "timestamp").alias("timestamp"),
+        *[object_field(rec, f).alias(f) for f in extra_fields],
     )
     return typed.withColumn("ts", parse_trade_time(F.col("timestamp")))
 

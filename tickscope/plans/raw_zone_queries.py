@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickscope.config import table_path, work_dir
 from tickscope.operators.cleaning import is_training_row, outcome_counts, with_outcome
@@ -22,7 +23,40 @@ from tickscope.plans.cleaning_job import (
     run_quarantine_job,
     typed_raw_records,
 )
+from tickscope.functions.json_fields import CORRUPT, is_object, parse_object
 from tickscope.plans.staging import materialize
+from tickscope.sources.raw_zone import non_blank, read_raw_zone
+
+
+def infer_raw_schema(spark: SparkSession, lines: DataFrame) -> list[tuple[str, str]]:
+    """Infer the raw records' schema as the cleaning job reports it.
+
+    Lines that are one JSON object are staged as text and inferred by Spark's
+    JSON reader in one distributed pass; other non-blank lines only add the
+    corrupt-record column. Returns ``(field, type)`` pairs.
+    """
+    checked = non_blank(lines).select(
+        "line", is_object(parse_object(F.col("line"), ())).alias("obj")
+    )
+    seen = Observation("raw_lines")
+    staged = work_dir(spark, "raw-objects")
+    (
+        checked.observe(seen, F.count(F.when(~F.col("obj"), 1)).alias("not_objects"))
+        .where("obj").select("line").write.text(staged)
+    )
+    schema = spark.read.option("allowSingleQuotes", False).json(staged).schema
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if int(seen.get["not_objects"]) > 0 and all(name != CORRUPT for name, _ in fields):
+        fields.append((CORRUPT, "string"))
+    print("raw schema:")
+    print(StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields)).treeString() if fields else "root")
+    return fields
+
+
+def raw_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per top-level field of the raw records with its inferred type."""
+    fields = infer_raw_schema(spark, read_raw_zone(spark, _raw(sf_dir)))
+    return spark.createDataFrame(fields, "field string, data_type string")
 
 
 def _raw(sf_dir: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.config import work_dir
+from tickscope.operators.cleaning import clean_records
 from tickscope.operators.ingest import (
     decode_frames,
     decode_topic_payloads,
@@ -52,3 +53,20 @@ def topic_payload_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every topic record's payload as a typed trade record."""
     decoded = decode_topic_payloads(read_table(spark, sf_dir, "topic_records"))
     return decoded.drop("ts")
+
+
+
+def late_trades(spark: SparkSession, sf_dir: str, min_delay_seconds: int = 60) -> DataFrame:
+    """Clean topic trades whose trade time lies well before the record's send time.
+
+    Late trades fall in the bucket of their own trade time, so a dashboard
+    bucket can change long after it closed; this report shows how late.
+    """
+    records = read_table(spark, sf_dir, "topic_records").withColumnRenamed("timestamp", "sent_at")
+    keep = ("partition", "offset", "sent_at")
+    clean = clean_records(decode_topic_payloads(records, keep), keep=keep)
+    delay = (F.unix_micros("sent_at") - F.unix_micros("ts")) / F.lit(1_000_000)
+    return (
+        clean.select("partition", "offset", "symbol", "ts", "sent_at", delay.alias("delay_seconds"))
+        .where(F.col("delay_seconds") >= F.lit(min_delay_seconds))
+    )

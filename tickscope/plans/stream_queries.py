@@ -118,3 +118,56 @@ def landing_restart_from_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
         work_dir(spark, "raw-zone"),
         work_dir(spark, "commits"),
     )
+
+
+def consumer_lag(spark: SparkSession, sf_dir: str, group: str = "raw-landing",
+                 topic: str = "ticker-trades") -> DataFrame:
+    """Per topic partition: the end offset, the group's committed position and the lag.
+
+    A partition the group never committed has no position and no lag.
+    """
+    records = read_table(spark, sf_dir, "topic_records").where(F.col("topic") == topic)
+    ends = records.groupBy("partition").agg((F.max("offset") + 1).alias("end_offset"))
+    positions = committed_positions(read_table(spark, sf_dir, "consumer_offsets"), group, topic)
+    return ends.join(positions, "partition", "full_outer").select(
+        F.col("partition"),
+        F.col("end_offset"),
+        F.col("position").alias("committed_offset"),
+        (F.col("end_offset") - F.col("position")).alias("lag"),
+    )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# for the records a resumed landing takes and for the consumer lag report.
+LANDING_FROM_COMMITS_SQL = """
+WITH ranked AS (
+    SELECT partition, committed_offset,
+           row_number() OVER (PARTITION BY partition
+                              ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets
+    WHERE group_id = 'raw-landing' AND topic = 'ticker-trades'
+), positions AS (
+    SELECT partition, committed_offset AS position FROM ranked WHERE rn = 1
+)
+SELECT r.partition, r."offset", decode(r.value) AS line
+FROM topic_records r JOIN positions p ON r.partition = p.partition
+WHERE r.topic = 'ticker-trades' AND r.value IS NOT NULL AND r."offset" >= p.position
+"""
+
+CONSUMER_LAG_SQL = """
+WITH ranked AS (
+    SELECT partition, committed_offset,
+           row_number() OVER (PARTITION BY partition
+                              ORDER BY committed_at DESC, committed_offset DESC) AS rn
+    FROM consumer_offsets
+    WHERE group_id = 'raw-landing' AND topic = 'ticker-trades'
+), positions AS (
+    SELECT partition, committed_offset FROM ranked WHERE rn = 1
+), ends AS (
+    SELECT partition, max("offset") + 1 AS end_offset
+    FROM topic_records WHERE topic = 'ticker-trades' GROUP BY partition
+)
+SELECT coalesce(e.partition, p.partition) AS partition, e.end_offset, p.committed_offset,
+       e.end_offset - p.committed_offset AS lag
+FROM ends e FULL OUTER JOIN positions p ON e.partition = p.partition
+"""

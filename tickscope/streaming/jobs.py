@@ -98,7 +98,7 @@ def scored_topic_stream(records: DataFrame, model: AnomalyModel, out_dir: str, c
 
 
 def monitor_stream(records: DataFrame, model: AnomalyModel, updates_dir: str, checkpoint: str,
-                   bucket: str = "1 hour", lateness: str = "12 hours") -> None:
+                   bucket: str = "1 hour", lateness: str = "24 hours") -> None:
     """Keep per-symbol, per-bucket anomaly measures current as trades arrive.
 
     The watermark on the trade time accepts trades up to ``lateness`` behind

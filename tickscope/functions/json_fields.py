@@ -12,9 +12,9 @@ text. These helpers pin down one contract used everywhere in the library:
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -41,6 +41,18 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     return F.from_json(text, text_fields_schema(fields), _JSON_OPTIONS)
 
 
+def with_parsed_object(df: DataFrame, text_col: str, fields: Iterable[str],
+                       keep: Sequence[str], alias: str) -> DataFrame:
+    """``keep`` columns plus the parsed JSON object as struct column ``alias``.
+
+    The parse sits behind a one-row generator so the optimizer cannot inline
+    it into every later field reference or push filters beneath it: each value
+    is parsed exactly once however many fields and rules use it.
+    """
+    parsed = parse_object(F.col(text_col), fields)
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(alias)))))
+
+
 def is_object(parsed: Column) -> Column:
     """True when the parsed value was exactly one JSON object.
 

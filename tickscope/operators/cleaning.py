@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.config import TRADE_FIELDS, TRADED_SYMBOLS, VALID_SIDES
-from tickscope.functions.json_fields import object_field, parse_object
+from tickscope.functions.evaluation import evaluate_once
+from tickscope.functions.json_fields import object_field, with_parsed_object
 from tickscope.functions.numbers import is_finite_positive, number_from_json_text
 from tickscope.functions.times import parse_trade_time
 
@@ -33,18 +34,22 @@ def type_trade_text(df: DataFrame, text_col: str, keep: Sequence[str],
     that is not one JSON object gives NULL in every field. ``extra_fields``
     are carried as text after the trade fields.
     """
-    parsed = df.select(*keep, parse_object(F.col(text_col), (*TRADE_FIELDS, *extra_fields)).alias("_rec"))
+    parsed = with_parsed_object(df, text_col, (*TRADE_FIELDS, *extra_fields), keep, "_rec")
     rec = F.col("_rec")
-    typed = parsed.select(
-        *keep,
-        object_field(rec, "symbol").alias("symbol"),
-        number_from_json_text(object_field(rec, "price")).alias("price"),
-        number_from_json_text(object_field(rec, "volume")).alias("volume"),
-        object_field(rec, "side").alias("side"),
-        object_field(rec, "timestamp").alias("timestamp"),
-        *[object_field(rec, f).alias(f) for f in extra_fields],
+    timestamp = object_field(rec, "timestamp")
+    return evaluate_once(
+        parsed,
+        keep,
+        {
+            "symbol": object_field(rec, "symbol"),
+            "price": number_from_json_text(object_field(rec, "price")),
+            "volume": number_from_json_text(object_field(rec, "volume")),
+            "side": object_field(rec, "side"),
+            "timestamp": timestamp,
+            **{f: object_field(rec, f) for f in extra_fields},
+            "ts": parse_trade_time(timestamp),
+        },
     )
-    return typed.withColumn("ts", parse_trade_time(F.col("timestamp")))
 
 
 def _member(column: Column, values: Sequence[str]) -> Column:

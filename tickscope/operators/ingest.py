@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickscope.config import BROADCAST_ROW_LIMIT, FRAME_FIELDS, TRADE_FIELDS, TRADED_SYMBOLS
-from tickscope.functions.json_fields import is_object, parse_object
+from tickscope.functions.evaluation import evaluate_once
+from tickscope.functions.json_fields import is_object, with_parsed_object
 from tickscope.functions.numbers import number_from_json_text
 from tickscope.operators.cleaning import type_trade_text
 
@@ -29,7 +30,7 @@ def decode_frames(frames: DataFrame, keep: Sequence[str] = ("frame_id",), value_
     Fields are NULL when the frame is not a JSON object; the caller decides
     whether to skip such frames.
     """
-    parsed = frames.select(*keep, parse_object(F.col(value_col), FRAME_FIELDS).alias("_f"))
+    parsed = with_parsed_object(frames, value_col, FRAME_FIELDS, keep, "_f")
     f = F.col("_f")
     return parsed.select(
         *keep,
@@ -38,14 +39,30 @@ def decode_frames(frames: DataFrame, keep: Sequence[str] = ("frame_id",), value_
     )
 
 
+def _with_numbers(decoded: DataFrame) -> DataFrame:
+    """Add the numbers read from price and size, each read once per frame."""
+    cols = [c for c in decoded.columns]
+    return evaluate_once(
+        decoded,
+        cols,
+        {
+            "_price": number_from_json_text(F.col("price")),
+            "_size": number_from_json_text(F.col("last_size")),
+        },
+    )
+
+
 def _present(c: Column) -> Column:
     return F.coalesce(F.length(c) > 0, F.lit(False))
 
 
 def drop_reason(symbols: Sequence[str] = TRADED_SYMBOLS) -> Column:
-    """First ingest rule a decoded frame fails; NULL when the frame is kept."""
-    price = number_from_json_text(F.col("price"))
-    size = number_from_json_text(F.col("last_size"))
+    """First ingest rule a decoded frame fails; NULL when the frame is kept.
+
+    Expects the numbers read from price and size in ``_price`` and ``_size``.
+    """
+    price = F.col("_price")
+    size = F.col("_size")
     return (
         F.when(~F.col("is_object"), F.lit("malformed"))
         .when(~F.coalesce(F.col("type") == "ticker", F.lit(False)), F.lit("not_ticker"))
@@ -61,11 +78,11 @@ def drop_reason(symbols: Sequence[str] = TRADED_SYMBOLS) -> Column:
 def normalize_trades(decoded: DataFrame, keep: Sequence[str] = ("frame_id",),
                      symbols: Sequence[str] = TRADED_SYMBOLS) -> DataFrame:
     """Kept frames as trade records: symbol, price, volume, side, timestamp."""
-    return decoded.where(drop_reason(symbols).isNull()).select(
+    return _with_numbers(decoded).where(drop_reason(symbols).isNull()).select(
         *keep,
         F.col("product_id").alias("symbol"),
-        number_from_json_text(F.col("price")).alias("price"),
-        number_from_json_text(F.col("last_size")).alias("volume"),
+        F.col("_price").alias("price"),
+        F.col("_size").alias("volume"),
         F.col("side"),
         F.col("time").alias("timestamp"),
     )
@@ -80,9 +97,9 @@ def ingest_frames(frames: DataFrame, keep: Sequence[str] = ("frame_id",),
 def frames_with_drop_reason(frames: DataFrame, keep: Sequence[str],
                             symbols: Sequence[str] = TRADED_SYMBOLS) -> DataFrame:
     """Every frame with ``reason``: the first failed rule, or ``kept``."""
-    return decode_frames(frames, keep).withColumn(
+    return _with_numbers(decode_frames(frames, keep)).withColumn(
         "reason", F.coalesce(drop_reason(symbols), F.lit("kept"))
-    )
+    ).drop("_price", "_size")
 
 
 def encode_trades(trades: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

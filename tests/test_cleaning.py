@@ -54,16 +54,34 @@ def test_outcomes_partition_the_records(spark, raw_lines):
     assert got == expected
 
 
-def test_cleaning_job_replaces_clean_zone(spark, raw_lines, scratch):
+def test_cleaning_job_writes_versions_and_never_deletes(spark, raw_lines, scratch):
     path, lines = raw_lines
-    clean = os.path.join(scratch, "clean")
-    first = run_cleaning_job(spark, path, clean)
-    second = run_cleaning_job(spark, path, clean)
-    assert first == second == read_clean_zone(spark, clean).count()
+    v1, v2 = os.path.join(scratch, "clean-v1"), os.path.join(scratch, "clean-v2")
+    first = run_cleaning_job(spark, path, v1)
+    second = run_cleaning_job(spark, path, v2)
+    assert first == second == read_clean_zone(spark, v1).count() == read_clean_zone(spark, v2).count()
+    with pytest.raises(Exception):
+        run_cleaning_job(spark, path, v1)
+    assert read_clean_zone(spark, v1).count() == first
     want = sum(1 for line in lines.values() if line.strip() and reject_reason(typed_record(line)) is None)
     assert first == want
 
 
+def test_time_features_ignore_session_zone(spark):
+    df = spark.createDataFrame([("2026-03-09T01:30:00+02:00",), ("2026-03-08T23:59:59.999999Z",)], "t string")
+    from tickscope.functions.times import parse_trade_time, utc_day_of_week, utc_hour
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            ts = parse_trade_time(F.col("t"))
+            got = df.select(utc_hour(ts).alias("h"), utc_day_of_week(ts).alias("d")).collect()
+            assert [(r.h, r.d) for r in got] == [(23, 1), (23, 1)], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
 def test_quarantine_and_clean_are_disjoint_and_complete(spark, odd_dir):
     clean = raw_zone_queries.raw_zone_cleaning(spark, odd_dir).select("object_key", "line_no")
     rejected = raw_zone_queries.raw_reject_quarantine(spark, odd_dir)

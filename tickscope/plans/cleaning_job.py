@@ -31,10 +31,12 @@ def clean_trades(spark: SparkSession, raw_path: str, layout: str = "lines") -> D
 
 def run_cleaning_job(spark: SparkSession, raw_path: str, clean_path: str,
                      layout: str = "lines", fmt: str = "parquet") -> int:
-    """Replace the clean zone at ``clean_path`` with the clean raw records.
+    """Write a new clean zone at ``clean_path`` from the clean raw records.
 
-    Reads the raw zone once with a declared schema, counts the clean rows with
-    an observation on the write itself (no second scan) and prints the count.
+    The clean zone is replaced by version: each run writes a new folder (an
+    existing one is refused, never deleted) and readers switch to it. Reads the
+    raw zone once with a declared schema, counts the clean rows with an
+    observation on the write itself (no second scan) and prints the count.
     Duplicates are kept. Parquet is the default format because NDJSON output
     cuts timestamps to milliseconds.
     """
@@ -42,7 +44,7 @@ def run_cleaning_job(spark: SparkSession, raw_path: str, clean_path: str,
     seen = Observation("clean_zone")
     (
         clean.observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .format(fmt)
         .save(clean_path)
     )
@@ -69,7 +71,7 @@ def run_quarantine_job(spark: SparkSession, raw_path: str, quarantine_path: str,
     (
         rejected.select(*RECORD_KEY, "reason", "line")
         .observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .parquet(quarantine_path)
     )
     rows = int(seen.get["rows"])

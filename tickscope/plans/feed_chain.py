@@ -42,7 +42,7 @@ def clean_landed_trades(spark: SparkSession, raw_prefix: str, clean_path: str) -
     typed = type_trade_text(lines, "line", ("object_key", "line_no"), extra_fields=("frame_id",))
     typed = typed.withColumn("frame_id", F.col("frame_id").try_cast("long"))
     clean = clean_records(typed, keep=TRADE_KEY)
-    clean.write.mode("overwrite").parquet(clean_path)
+    clean.write.mode("errorifexists").parquet(clean_path)
     return spark.read.parquet(clean_path)
 
 

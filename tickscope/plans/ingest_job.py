@@ -60,7 +60,7 @@ def run_frame_quarantine_job(spark: SparkSession, frames: DataFrame, quarantine_
         .select("frame_id", "conn_id", "received_at", "reason", "value")
     )
     seen = Observation("frame_quarantine")
-    rejected.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(quarantine_path)
+    rejected.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(quarantine_path)
     rows = int(seen.get["rows"])
     print(f"dropped frames written to {quarantine_path}: {rows}")
     return rows

@@ -91,7 +91,7 @@ def anomalies_by_weekday_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_monitor_job(scored: DataFrame, monitor_path: str, bucket: str = "1 hour") -> DataFrame:
     """Write the dashboard's monitoring table and return it as written."""
     monitor = reports.anomaly_monitor(scored, bucket)
-    monitor.write.mode("overwrite").parquet(monitor_path)
+    monitor.write.mode("errorifexists").parquet(monitor_path)
     return scored.sparkSession.read.parquet(monitor_path)
 
 

@@ -174,10 +174,13 @@ def _mapping(file_cols: Sequence[tuple[str, str]], table_cols: Sequence[tuple[st
 
 
 def replace_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]], location: str) -> None:
-    """Create or replace an empty table with the given columns at ``location``."""
+    """Replace ``table`` by an empty table with the given columns at a new ``location``.
+
+    The previous table is dropped from the catalog; its files are left alone.
+    """
     schema = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns))
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    spark.createDataFrame([], schema).write.mode("overwrite").option("path", location).saveAsTable(table)
+    spark.createDataFrame([], schema).write.mode("errorifexists").option("path", location).saveAsTable(table)
 
 
 def load_by_name(spark: SparkSession, stage: str, table: str,
@@ -214,9 +217,8 @@ def load_by_name(spark: SparkSession, stage: str, table: str,
             loaded = parts[0]
             for part in parts[1:]:
                 loaded = loaded.unionByName(part)
-            loaded.write.mode("overwrite").insertInto(table, overwrite=True)
-        else:
-            spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+            # The table was created empty in this load, so appending fills it once.
+            loaded.write.insertInto(table)
         in_accepted = F.col("columns").isin(*accepted) if accepted else F.lit(False)
         loaded_file = F.coalesce(F.col("readable") & in_accepted, F.lit(False))
         status = F.when(loaded_file, F.lit("loaded")).otherwise(F.lit("skipped"))

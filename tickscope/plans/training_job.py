@@ -39,8 +39,8 @@ def export_layout(scored: DataFrame, index: CategoryIndex, key=RECORD_KEY) -> Da
 
 
 def write_scored(scored: DataFrame, index: CategoryIndex, output_path: str, key=RECORD_KEY) -> None:
-    """Replace the scored dataset at ``output_path`` with Parquet."""
-    export_layout(scored, index, key).write.mode("overwrite").parquet(output_path)
+    """Write the scored dataset as Parquet to ``output_path``, a new version folder."""
+    export_layout(scored, index, key).write.mode("errorifexists").parquet(output_path)
 
 
 def _check_apart(model_path: str, output_path: str) -> None:

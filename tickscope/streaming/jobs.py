@@ -47,21 +47,42 @@ def read_published_trades(spark: SparkSession, topic_dir: str) -> DataFrame:
     )
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    """True when a write to ``folder`` finished (its success marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_batch_once(df: DataFrame, folder: str, write) -> None:
+    """Run ``write(df.write, folder)`` unless an earlier attempt already finished.
+
+    Spark's committer publishes a folder's files only when the write succeeds,
+    so a batch replayed after a failure either finds the finished output and
+    skips, or finds nothing visible and writes it: nothing is overwritten.
+    """
+    if not _committed(df.sparkSession, folder):
+        write(df.write.mode("append"), folder)
+
+
 def land_batch(batch: DataFrame, raw_prefix: str, batch_id: int,
                max_records: int = RAW_OBJECT_RECORDS) -> None:
     """Write one micro-batch of payloads as NDJSON objects plus a landing index.
 
     Objects go to their own batch folder, so no earlier object is ever
-    replaced; a batch retried after a failure rewrites only its own folder.
+    replaced, and a replayed batch is written at most once.
     """
     landed = batch.where(F.col("value").isNotNull()).select(
         "partition", "offset", F.col("value").cast("string").alias("line")
     ).persist()
     try:
         folder = f"{raw_prefix.rstrip('/')}/batch={batch_id:012d}"
-        landed.select("line").write.mode("overwrite").option("maxRecordsPerFile", max_records).text(folder)
+        write_batch_once(
+            landed.select("line"), folder,
+            lambda w, path: w.option("maxRecordsPerFile", max_records).text(path),
+        )
         index = f"{raw_prefix.rstrip('/')}/{LANDING_INDEX_DIR}/batch={batch_id:012d}"
-        landed.write.mode("overwrite").parquet(index)
+        write_batch_once(landed, index, lambda w, path: w.parquet(path))
     finally:
         landed.unpersist()
 
@@ -113,10 +134,10 @@ def monitor_stream(records: DataFrame, model: AnomalyModel, updates_dir: str, ch
     measures = anomaly_monitor(scored.withWatermark("ts", lateness), bucket)
 
     def append_updates(df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .parquet(f"{updates_dir.rstrip('/')}/batch={batch_id:012d}")
+        write_batch_once(
+            df.withColumn("batch_id", F.lit(batch_id).cast("long")),
+            f"{updates_dir.rstrip('/')}/batch={batch_id:012d}",
+            lambda w, path: w.parquet(path),
         )
 
     run_available(measures.writeStream.outputMode("update").foreachBatch(append_updates), checkpoint)

@@ -29,3 +29,11 @@ def test_consumer_lag_matches_sql(spark, data_dir, folder):
     got = sorted(tuple(r) for r in stream_queries.consumer_lag(spark, tables).collect())
     want = sorted(tuple(r) for r in _duckdb(tables, stream_queries.CONSUMER_LAG_SQL))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_topic_landing_matches_sql(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    got = sorted(tuple(r) for r in stream_queries.topic_landing(spark, tables).collect())
+    want = sorted(tuple(r) for r in _duckdb(tables, stream_queries.LANDED_LINES_SQL))
+    assert got == want

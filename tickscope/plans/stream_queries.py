@@ -138,7 +138,14 @@ def consumer_lag(spark: SparkSession, sf_dir: str, group: str = "raw-landing",
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
-# for the records a resumed landing takes and for the consumer lag report.
+# for the lines a full landing writes, the records a resumed landing takes and
+# the consumer lag report.
+LANDED_LINES_SQL = """
+SELECT partition, "offset", decode(value) AS line
+FROM topic_records
+WHERE topic = 'ticker-trades' AND value IS NOT NULL
+"""
+
 LANDING_FROM_COMMITS_SQL = """
 WITH ranked AS (
     SELECT partition, committed_offset,

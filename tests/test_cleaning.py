@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from reference_rules import epoch_micros, reject_reason, typed_record
+from rule_statements import epoch_micros, reject_reason, typed_record
 from tickscope.operators.cleaning import outcome_counts, type_trade_text
 from tickscope.plans import raw_zone_queries
 from tickscope.plans.cleaning_job import read_clean_zone, run_cleaning_job, typed_raw_records
@@ -27,7 +27,7 @@ def raw_lines(odd_dir, spark):
     return path, {(r.object_key, r.line_no): r.line for r in rows}
 
 
-def test_typed_records_match_reference(spark, raw_lines):
+def test_typed_records_match_rules(spark, raw_lines):
     path, lines = raw_lines
     got = {
         (r.object_key, r.line_no): r

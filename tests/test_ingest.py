@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from reference_rules import SYMBOLS, frame_reason, number_of, parse_object, text_of, typed_record
+from rule_statements import SYMBOLS, frame_reason, number_of, parse_object, text_of, typed_record
 from tickscope.operators.ingest import decode_frames, decode_topic_payloads, ingest_frames, subscribed_frames
 from tickscope.plans import feed_queries
 from tickscope.sources.tables import read_table
@@ -25,7 +25,7 @@ def _same(a, b):
     return a == b
 
 
-def test_drop_reasons_match_reference(spark, odd_dir, frames):
+def test_drop_reasons_match_rules(spark, odd_dir, frames):
     _, by_id = frames
     expected = {}
     for r in by_id.values():

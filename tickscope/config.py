@@ -27,7 +27,7 @@ DEFAULT_SEED = 42
 
 # Flag threshold: the 0.99 quantile of the anomaly score.
 DEFAULT_QUANTILE = 0.99
-# Relative error used by the original approximate threshold.
+# Relative rank error of the approximate threshold rule.
 APPROX_RELATIVE_ERROR = 0.01
 
 # Fixed cluster centres used for reproducible scoring. Slots: price, volume,

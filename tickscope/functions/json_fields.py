@@ -2,7 +2,7 @@
 
 Spark's JSON reader is lenient in ways that matter here: it reads top-level
 arrays as rows, accepts single quotes and renders non-string values as JSON
-text. These helpers pin down one contract used everywhere in the library:
+text. These helpers pin down one rule used everywhere in the library:
 
 * a value counts as a record only when it is one JSON object;
 * a field's text is a JSON string unchanged, or the JSON text of any other

@@ -112,7 +112,7 @@ class BytePairCodec:
     def __init__(self, definition: dict) -> None:
         model = definition["model"]
         letters = _byte_letters()
-        as_bytes = lambda text: bytes(letters[c] for c in text)
+        as_bytes = lambda text: bytes(letters[c] for c in text)
         self.tokens = {as_bytes(t): i for t, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
         size = 1 + max([*self.tokens.values(), *self.special.values()])

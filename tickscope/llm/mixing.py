@@ -83,7 +83,7 @@ def choose_mixture(totals: DataFrame, target_entropy: float | None = None, max_p
             return everything * (most / everything) ** (1 - p)
         return budget / shares.agg(F.sum(F.pow("share", F.lit(p)))).head()[0]
 
-    passes = lambda p: scale(p) * (least / everything) ** p / least  # noqa: E731  # of the smallest source, the most repeated
+    passes = lambda p: scale(p) * (least / everything) ** p / least
     if max_passes is not None and passes(power) > max_passes:
         power = 1 - bisect_power(lambda flat: passes(1 - flat) <= max_passes)
     raised = F.pow("share", F.lit(power))

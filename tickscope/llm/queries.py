@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tickscope.config import table_path, work_dir
 from tickscope.llm.bpe import encode_documents
+from tickscope.llm.embedding_dedup import near_duplicate_vectors
 from tickscope.llm.labelled import id_remainder
+from tickscope.llm.language import fit_language, language_of
 from tickscope.llm.mixing import mix_sources
 from tickscope.llm.quality import fit_quality, quality_score
 from tickscope.llm.simhash import near_duplicate_groups
+from tickscope.llm.top_k import top_k, whole_numbers
 from tickscope.llm.toxicity import fit_toxicity, toxicity_score
 
 # Scores from which a document counts as toxic, and as good.
@@ -66,3 +69,22 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(documents, _table(spark, folder, "labels").where(~held_out), work_dir(spark, "quality"))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those that name theirs."""
+    documents, held_out = _table(spark, folder, "documents"), id_remainder("doc_id", 3) == 1
+    found = language_of(F.col("text"), fit_language(documents.where(~held_out)))
+    rows = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return rows.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others, in whole numbers."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whole_numbers(F.col("embedding"), 256).alias("vector"))
+    return top_k(vectors.where("vector IS NOT NULL"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of every vector."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings"), work_dir(spark, "vectors"), threshold=0.93)

@@ -152,7 +152,7 @@ def learn_lexicon(rows: DataFrame, all_toxic: int, all_clean: int) -> tuple[tupl
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .withColumn("both", F.col("toxic") + F.col("clean"))
     )
-    surplus = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+    surplus = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
     evidence = 2 * (surplus(F.col("toxic"), F.col("both") * share) + surplus(F.col("clean"), F.col("both") * (1 - share)))
     strong = counts.where((F.col("toxic") > 3 * F.col("both") * share / (1 + 2 * share)) & (evidence >= LEAST_EVIDENCE))
     found = strong.orderBy(F.floor(evidence).desc(), F.length("term").desc(), "term").limit(LEXICON_ENTRIES).collect()

@@ -206,10 +206,15 @@ class BytePairCodec:
         first, *pieces = BEFORE_PIECE.split(text) if LOOSE_SPACE(text) else text.split(" ")
         return self._packed(first) + b"".join(map(self.pieces.__getitem__, pieces))
 
-    def encode(self, text: str | None) -> bytes:
-        """Token ids as little-endian unsigned 32-bit integers, one after the other."""
+    def encode(self, text: str | None, special: bool = True) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers, one after the other.
+
+        Unless ``special``, the names of special tokens are ordinary text.
+        """
         if not text:
             return b""
+        if not special:
+            return self._ids_of(text)
         out, at = [], 0
         for m in self.find_special.finditer(text):
             out += [self._ids_of(text[at : m.start()]), self.special[m.group()].to_bytes(4, "little")]

@@ -102,13 +102,14 @@ def mix_sources(
 ) -> DataFrame:
     """The documents as often as the mixture asks for, with the place of each copy.
 
-    Adds to the columns of ``documents``: mix_tokens, mix_pass (from 0) and
+    Adds to the columns of ``documents``, or replaces: mix_tokens, mix_pass (from 0) and
     mix_place, the block's place in that pass. Sorting by these two, and then by
     a hash, gives the training order. A null source counts as one source of its
     own. Documents without tokens come once, in pass 0. ``folder`` is a new
     folder that all executors reach.
     """
     work = Workspace(folder)
+    documents = documents.drop("mix_tokens", "mix_pass", "mix_place")
     block = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(blocks)).cast("int")
     counted = documents.withColumns({"mix_tokens": count_words(F.col("text")), "mix_block": block})
     sizes = work.keep(counted.groupBy("source", "mix_block").agg(F.sum("mix_tokens").alias("tokens")), "blocks")
@@ -126,9 +127,10 @@ def mix_sources(
     # A block goes in where its middle lies within the budget, which rounds to the nearest border.
     within = F.coalesce("before", F.lit(0)) + F.col("tokens") / 2 <= (F.col("passes") - F.col("mix_pass")) * F.col("all")
     chosen = placed.where(within | (F.col("mix_pass") + 1 <= F.col("passes"))).groupBy("source", "mix_block").agg(F.collect_list(F.struct("mix_pass", "mix_place")).alias("copies"))
-    chosen = work.keep(chosen.select(F.col("source").alias("chosen_source"), F.col("mix_block").alias("chosen_block"), "copies"), "chosen")
+    chosen = work.keep(chosen.select(F.col("source").alias("mix_source"), F.col("mix_block").alias("mix_chosen"), F.col("copies").alias("mix_copies")), "chosen")
     once = F.array(F.struct(F.lit(0).alias("mix_pass"), F.lit(0).alias("mix_place")))
+    none = F.array().cast(chosen.schema["mix_copies"].dataType)
     # At most ``blocks`` narrow rows a source: far less than the documents, but not bounded, so Spark picks the join.
-    joined = counted.join(chosen, F.col("source").eqNullSafe(F.col("chosen_source")) & (F.col("mix_block") == F.col("chosen_block")), "left")
-    copies = F.explode(F.coalesce(F.when(F.col("mix_tokens") > 0, F.coalesce("copies", F.array().cast(chosen.schema["copies"].dataType))), once))
-    return joined.withColumn("copy", copies).select(*documents.columns, "mix_tokens", "copy.mix_pass", "copy.mix_place")
+    joined = counted.join(chosen, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_block") == F.col("mix_chosen")), "left")
+    copies = F.explode(F.when(F.col("mix_tokens") > 0, F.coalesce("mix_copies", none)).otherwise(once))
+    return joined.withColumn("mix_copy", copies).select(*documents.columns, "mix_tokens", "mix_copy.mix_pass", "mix_copy.mix_place")

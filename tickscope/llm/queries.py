@@ -16,6 +16,7 @@ from tickscope.llm.bpe import encode_documents
 from tickscope.llm.embedding_dedup import near_duplicate_vectors
 from tickscope.llm.labelled import id_remainder
 from tickscope.llm.language import fit_language, language_of
+from tickscope.llm.main_text import main_text
 from tickscope.llm.mixing import mix_sources
 from tickscope.llm.quality import fit_quality, quality_score
 from tickscope.llm.simhash import near_duplicate_groups
@@ -88,3 +89,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate links and groups of every vector."""
     return near_duplicate_vectors(_table(spark, folder, "embeddings"), work_dir(spark, "vectors"), threshold=0.93)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = _table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -32,8 +32,7 @@ def test_exact_quantile_of_one_to_thousand(spark):
     assert scoring.flag(df, t).where("anomaly_prediction = 1").count() == 11
 
 
-def test_exact_quantile_bracketing_path(spark, monkeypatch):
-    monkeypatch.setattr(scoring, "EXACT_FINISH_ROWS", 50)
+def test_exact_quantile_bracketing_path(spark):
     rng = random.Random(7)
     values = [round(rng.lognormvariate(0, 2), 3) for _ in range(20000)] + [5.0] * 3000
     df = _scores(spark, values, 8)

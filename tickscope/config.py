@@ -43,10 +43,6 @@ DEFAULT_CENTRES = (
 # Raw-zone objects hold this many records at most.
 RAW_OBJECT_RECORDS = 100
 
-# Small tables (product list, per-partition positions) are broadcast only when
-# their row count is at most this bound; above it a shuffle join is used.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job scratch output.

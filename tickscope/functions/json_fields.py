@@ -16,29 +16,30 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-CORRUPT = "_corrupt_record"
+# Name of the field that marks the end of the text.
+END_MARKER = "_end_of_text"
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
 }
 
 
-def text_fields_schema(fields: Iterable[str]) -> StructType:
-    """All-text schema for the given JSON fields plus the corrupt-record slot."""
-    return StructType(
-        [StructField(f, StringType(), True) for f in fields]
-        + [StructField(CORRUPT, StringType(), True)]
-    )
-
-
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parse ``text`` as a JSON object into a struct of text fields."""
-    return F.from_json(text, text_fields_schema(fields), _JSON_OPTIONS)
+    """Parse ``text`` as one JSON object into a struct of text fields, else NULL.
+
+    Spark's reader stops after the first value and ignores what follows. The
+    text is therefore read as the first element of an array that ends in a
+    marker: only if it is exactly one object are there two elements, the second
+    being the marker.
+    """
+    schema = ArrayType(StructType([StructField(f, StringType()) for f in (*fields, END_MARKER)]))
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":"1"}}]')), schema, _JSON_OPTIONS)
+    whole = (F.size(parts) == 2) & (F.element_at(parts, -1)[END_MARKER] == "1")
+    return F.when(whole, F.element_at(parts, 1))
 
 
 def with_parsed_object(df: DataFrame, text_col: str, fields: Iterable[str],
@@ -54,12 +55,8 @@ def with_parsed_object(df: DataFrame, text_col: str, fields: Iterable[str],
 
 
 def is_object(parsed: Column) -> Column:
-    """True when the parsed value was exactly one JSON object.
-
-    Arrays, scalars, ``null``, cut text and blank text all come back either as
-    a NULL struct or with the corrupt-record slot filled.
-    """
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
+    """True when the parsed value was exactly one JSON object."""
+    return parsed.isNotNull()
 
 
 def object_field(parsed: Column, name: str) -> Column:

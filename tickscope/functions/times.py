@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # ISO-8601 date and time: T or one space between, seconds with up to nine
 # fraction digits, then Z, a +HH:MM / -HH:MM offset, or nothing (UTC).
 TRADE_TIME_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000

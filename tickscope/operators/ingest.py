@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickscope.config import BROADCAST_ROW_LIMIT, FRAME_FIELDS, TRADE_FIELDS, TRADED_SYMBOLS
+from tickscope.config import FRAME_FIELDS, TRADE_FIELDS, TRADED_SYMBOLS
 from tickscope.functions.evaluation import evaluate_once
 from tickscope.functions.json_fields import is_object, with_parsed_object
 from tickscope.functions.numbers import number_from_json_text
@@ -124,8 +124,7 @@ def subscribed_frames(decoded: DataFrame, sessions: DataFrame,
     """Ticker frames whose product is traded and in the session's subscription.
 
     Sessions are exploded to (conn_id, product_id) pairs within the traded
-    symbols and semi-joined on both keys. The pair table is broadcast when its
-    size is within the checked bound, so the large frame side never shuffles.
+    symbols and semi-joined on both keys.
     """
     tickers = decoded.where(
         F.col("is_object")
@@ -137,6 +136,4 @@ def subscribed_frames(decoded: DataFrame, sessions: DataFrame,
         .where(F.col("product_id").isin(*symbols))
         .distinct()
     )
-    if pairs.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        pairs = F.broadcast(pairs)
     return tickers.join(pairs, ["conn_id", "product_id"], "left_semi")

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickscope.config import BROADCAST_ROW_LIMIT, shared_dir
+from tickscope.config import shared_dir
 
 RANKED_COLUMNS = ("object_key", "line_no", "symbol", "ts", "anomaly_score")
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
@@ -127,12 +127,6 @@ def cluster_sizes(scored: DataFrame) -> DataFrame:
 
 def enrich_with_products(flagged: DataFrame, products: DataFrame,
                          columns: Sequence[str] = ("base_currency", "quote_currency", "display_name", "status")) -> DataFrame:
-    """Left-join trades to the product list on exact symbol = product_id.
-
-    The product list is broadcast only after its size is checked; a larger
-    list falls back to a shuffle join.
-    """
+    """Left-join trades to the product list on exact symbol = product_id."""
     side = products.select(F.col("product_id").alias("_pid"), *columns)
-    if side.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        side = F.broadcast(side)
     return flagged.join(side, flagged["symbol"] == side["_pid"], "left").drop("_pid")

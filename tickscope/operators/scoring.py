@@ -14,10 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Candidate scores brought to the driver to finish an exact quantile are
-# capped at this many; wider brackets are narrowed by another pass first.
-EXACT_FINISH_ROWS = 200_000
-_BRACKET_ERROR = 0.001
+# Half the width, in shares of the rows left, of the range an exact quantile is sought in.
+_BRACKET = 0.002
 
 
 def squared_distance(slots: Sequence[Column], centre: Sequence[float]) -> Column:
@@ -66,59 +64,33 @@ def _rank_target(n: int, p: float) -> int:
 def exact_quantile(df: DataFrame, column: str, p: float) -> tuple[int, float]:
     """The value at rank ``ceil(p * n)`` (ascending, 1-based) and ``n``.
 
-    Distributed selection: an approximate quantile sketch brackets the target
-    rank, one counting pass checks the bracket, and the pass repeats inside the
-    bracket until at most ``EXACT_FINISH_ROWS`` candidates remain. Those are
-    taken in order with a bounded top-k. NULL values are ignored.
+    Distributed selection: an approximate quantile sketch picks two values close
+    around the target rank, and a counting pass tells whether the rank lies on
+    one of them, between them or beyond. The search goes on strictly within that
+    range, so every pass drops at least the values it has tried, ties cost
+    nothing and no rows reach the driver. NULL values are ignored.
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    n = inside = values.count()
     target = _rank_target(n, p)
-    lo, hi = None, None  # current bracket, inclusive; None means unbounded
-    below = 0  # rows strictly below lo
-    inside = n
-    while inside > EXACT_FINISH_ROWS:
-        cand = _between(values, lo, hi)
-        rel = (target - below) / inside
-        qs = [max(rel - 2 * _BRACKET_ERROR, 0.0), min(rel + 2 * _BRACKET_ERROR, 1.0)]
-        new_lo, new_hi = cand.approxQuantile("v", qs, _BRACKET_ERROR / 4)
-        if new_lo == new_hi:
-            # Check whether the whole target rank lies on this one value.
-            counts = cand.agg(
-                F.count(F.when(F.col("v") < new_lo, 1)).alias("lt"),
-                F.count(F.when(F.col("v") <= new_lo, 1)).alias("le"),
-            ).first()
-            if below + counts.lt < target <= below + counts.le:
-                return n, float(new_lo)
-        counts = cand.agg(
-            F.count(F.when(F.col("v") < new_lo, 1)).alias("lt"),
-            F.count(F.when(F.col("v") <= new_hi, 1)).alias("le"),
-        ).first()
-        if not (below + counts.lt < target <= below + counts.le):
-            raise RuntimeError("quantile bracket missed the target rank")
-        if counts.le - counts.lt >= inside:
-            break  # no progress possible; finish with the bounded top-k
-        below += counts.lt
-        inside = counts.le - counts.lt
-        lo, hi = new_lo, new_hi
-    cand = _between(values, lo, hi)
-    k = target - below
-    if 2 * k <= inside:
-        rows = cand.orderBy(F.asc("v")).limit(k).collect()
-        return n, float(rows[k - 1].v)
-    # The target sits in the upper part: take the shorter list from the top.
-    k_top = inside - k + 1
-    rows = cand.orderBy(F.desc("v")).limit(k_top).collect()
-    return n, float(rows[k_top - 1].v)
-
-
-def _between(values: DataFrame, lo, hi) -> DataFrame:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("v") >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return values.where(cond)
+    below = 0  # rows under the range that is left
+    while True:
+        place = (target - below) / inside
+        ends = values.approxQuantile("v", [max(place - _BRACKET, 0.0), min(place + _BRACKET, 1.0)], _BRACKET / 4)
+        low, high = min(ends), max(ends)
+        v = F.col("v")
+        counts = values.agg(*(F.count(F.when(c, 1)) for c in (v < low, v <= low, v < high, v <= high))).first()
+        under_low, to_low, under_high, to_high = (below + c for c in counts)
+        if under_low < target <= to_low:
+            return n, float(low)
+        if under_high < target <= to_high:
+            return n, float(high)
+        if target <= under_low:
+            values, inside = values.where(v < low), under_low - below
+        elif target > to_high:
+            values, inside, below = values.where(v > high), below + inside - to_high, to_high
+        else:
+            values, inside, below = values.where((v > low) & (v < high)), under_high - to_low, to_low
 
 
 def approx_quantile(df: DataFrame, column: str, p: float, relative_error: float) -> tuple[int, float]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickscope.config import work_dir
 from tickscope.operators.ingest import encode_trades, frames_with_drop_reason, ingest_frames
 
 TOPIC_SCHEMA = "frame_id bigint, symbol string, price double, volume double, side string, timestamp string"
@@ -37,13 +38,13 @@ def run_feed_ingest_job(spark: SparkSession, frames: DataFrame, topic_path: str
                         topic: str = "ticker-trades", brokers: str | None = None) -> DataFrame:
     """Ingest frames, publish the trades, and return the published trades.
 
-    Trades are materialised once under the topic folder's staging area so the
+    Trades are materialised once in a new folder of the shared scratch area so the
     publish and the returned rows come from the same single pass over frames.
     """
     trades = ingest_frames(frames)
     seen = Observation("ingest")
     trades = trades.observe(seen, F.count(F.lit(1)).alias("trades"))
-    staged = f"{(topic_path or spark.conf.get('spark.checkpoint.dir')).rstrip('/')}/_published"
+    staged = work_dir(spark, "published")
     trades.write.mode("errorifexists").parquet(staged)
     published = spark.read.schema(TOPIC_SCHEMA).parquet(staged)
     publish_trades(published, topic_path, topic, brokers)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,33 +25,30 @@ from tickscope.plans.cleaning_job import (
     run_quarantine_job,
     typed_raw_records,
 )
-from tickscope.functions.json_fields import CORRUPT, is_object, parse_object
+from tickscope.functions.json_fields import is_object, parse_object
 from tickscope.plans.staging import materialize
 from tickscope.sources.raw_zone import non_blank, read_raw_zone
 
+# Field that stands for lines which are no JSON object.
+CORRUPT = "_corrupt_record"
+
 
 def infer_raw_schema(spark: SparkSession, lines: DataFrame) -> list[tuple[str, str]]:
     """Infer the raw records' schema as the cleaning job reports it.
 
-    Lines that are one JSON object are staged as text and inferred by Spark's
-    JSON reader in one distributed pass; other non-blank lines only add the
-    corrupt-record column. Returns ``(field, type)`` pairs.
+    Spark's JSON reader takes the lines that are one JSON object straight from
+    the raw zone, so nothing is copied and names that differ only in case stay
+    apart. Other non-blank lines only add the corrupt-record column. Returns
+    ``(field, type)`` pairs.
     """
-    checked = non_blank(lines).select(
-        "line", is_object(parse_object(F.col("line"), ())).alias("obj")
-    )
-    seen = Observation("raw_lines")
-    staged = work_dir(spark, "raw-objects")
-    (
-        checked.observe(seen, F.count(F.when(~F.col("obj"), 1)).alias("not_objects"))
-        .where("obj").select("line").write.text(staged)
-    )
-    schema = spark.read.option("allowSingleQuotes", False).json(staged).schema
+    records = non_blank(lines).select("line", is_object(parse_object(F.col("line"), ())).alias("whole"))
+    text = getattr(records.where("whole").select("line")._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    schema = StructType.fromJson(json.loads(spark.read.option("allowSingleQuotes", False)._jreader.json(text).schema().json()))
     fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    if int(seen.get["not_objects"]) > 0 and all(name != CORRUPT for name, _ in fields):
+    if not records.where("NOT whole").isEmpty() and all(name != CORRUPT for name, _ in fields):
         fields.append((CORRUPT, "string"))
     print("raw schema:")
-    print(StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in fields)).treeString() if fields else "root")
+    print("\n".join(f" |-- {name}: {data_type}" for name, data_type in fields))
     return fields
 
 

@@ -24,6 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tickscope.config import work_dir
+
 # Upper bound on distinct footer schemas in one stage; each is read as a group.
 MAX_SCHEMA_VARIANTS = 1_000
 
@@ -91,6 +93,10 @@ def _arrow_to_spark(arrow_type) -> str:
         return "date"
     if pa.types.is_decimal(arrow_type):
         return f"decimal({arrow_type.precision},{arrow_type.scale})"
+    if pa.types.is_list(arrow_type) or pa.types.is_large_list(arrow_type):
+        return f"array<{_arrow_to_spark(arrow_type.value_type)}>"
+    if pa.types.is_struct(arrow_type):
+        return f"struct<{','.join(f'`{f.name}`:{_arrow_to_spark(f.type)}' for f in arrow_type)}>"
     return str(arrow_type)
 
 
@@ -103,7 +109,7 @@ def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path in batch["path"]:
             try:
                 uri = "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file://") else path
-                fs, inner = pafs.FileSystem.from_uri(uri)
+                fs, inner = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
                 with fs.open_input_file(inner) as handle:
                     meta = pq.ParquetFile(handle)
                     # INT96 is Spark's default timestamp encoding and always
@@ -176,8 +182,11 @@ def _mapping(file_cols: Sequence[tuple[str, str]], table_cols: Sequence[tuple[st
 def replace_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]], location: str) -> None:
     """Replace ``table`` by an empty table with the given columns at a new ``location``.
 
-    The previous table is dropped from the catalog; its files are left alone.
+    The previous table is dropped from the catalog; its files are left alone. A
+    table whose files belong to the catalog is refused, as dropping deletes them.
     """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise ValueError(f"{table} is a managed table; dropping it would delete its files")
     schema = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns))
     spark.sql(f"DROP TABLE IF EXISTS `{table}`")
     spark.createDataFrame([], schema).write.mode("errorifexists").option("path", location).saveAsTable(table)
@@ -247,8 +256,9 @@ def run_warehouse_load(spark: SparkSession, stage: str, table: str, table_locati
     register_stage(spark, f"{table}_stage", stage, columns=columns)
     replace_table(spark, table, columns, table_location)
     report = load_by_name(spark, stage, table, columns)
-    for row in report.where(F.col("status") == "skipped").limit(100).collect():
-        print(f"skipped staged file: {row.path}")
-    stage_listing(spark, stage).show(20, truncate=False)
+    listing = work_dir(spark, "stage-listing")
+    stage_listing(spark, stage).join(report, "path", "left").write.parquet(listing)
+    skipped = report.where(F.col("status") == "skipped").count()
+    print(f"skipped staged files: {skipped}; every staged file with its status is listed in {listing}")
     spark.table(table).limit(preview_rows).show(preview_rows, truncate=False)
     return report

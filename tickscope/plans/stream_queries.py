@@ -7,10 +7,12 @@ same job again on the same checkpoint picks up only new input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.config import BROADCAST_ROW_LIMIT, table_path, work_dir
+from tickscope.config import table_path, work_dir
 from tickscope.operators.model import AnomalyModel
 from tickscope.plans.model_queries import save_fixed_centre_model
 from tickscope.sources.tables import read_table
@@ -79,12 +81,7 @@ def committed_positions(offsets: DataFrame, group: str, topic: str) -> DataFrame
 def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's position; uncommitted partitions
     start at the latest offset, so none of their existing records qualify.
-
-    Positions hold one row per topic partition; they are broadcast after a
-    size check so the record side is never shuffled.
     """
-    if positions.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT:
-        positions = F.broadcast(positions)
     joined = records.join(positions, "partition")
     return joined.where(F.col("offset") >= F.col("position")).drop("position")
 
@@ -95,12 +92,14 @@ def run_landing_from_commits(spark: SparkSession, records: DataFrame, offsets: D
     """Land records from the group's committed positions, then commit.
 
     New positions (one past the highest landed offset per partition) are
-    appended to ``commits_path`` only after the raw objects are written.
+    appended to ``commits_path`` only after the raw objects are written. Each
+    run lands into a folder of its own; the result is what this run landed.
     """
     pending = records_from_positions(records.where(F.col("topic") == topic),
                                      committed_positions(offsets, group, topic))
-    jobs.land_batch(pending, raw_prefix, 0)
-    landed = jobs.read_landing_index(spark, raw_prefix)
+    run = f"resume-{uuid.uuid4().hex}"
+    jobs.land_batch(pending, raw_prefix, run)
+    landed = jobs.read_landing_index(spark, raw_prefix, run)
     commits = landed.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition",
         "committed_offset", F.current_timestamp().alias("committed_at"), F.lit("tickscope").alias("metadata"),

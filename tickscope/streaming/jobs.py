@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,15 @@ from tickscope.operators.ingest import encode_trades, ingest_frames
 from tickscope.operators.model import AnomalyModel
 from tickscope.operators.reports import anomaly_monitor
 from tickscope.sources.raw_zone import non_blank
-from tickscope.streaming.runner import run_available
+from tickscope.streaming.runner import run_stream
 
 RECORD_KEY = ("object_key", "line_no")
 LANDING_INDEX_DIR = "_landing_index"
 
 
 def feed_ingest_stream(frames: DataFrame, topic_dir: str, checkpoint: str,
-                       brokers: str | None = None, topic: str = "ticker-trades") -> None:
+                       brokers: str | None = None, topic: str = "ticker-trades",
+                       every: str | None = None) -> None:
     """Ingest a frame stream and publish each trade once as UTF-8 JSON.
 
     The folder transport is a text file sink, exactly once through its commit
@@ -34,7 +37,7 @@ def feed_ingest_stream(frames: DataFrame, topic_dir: str, checkpoint: str,
         )
     else:
         writer = payloads.select("value").writeStream.format("text").option("path", topic_dir)
-    run_available(writer, checkpoint)
+    run_stream(writer, checkpoint, every)
 
 
 def read_published_trades(spark: SparkSession, topic_dir: str) -> DataFrame:
@@ -47,25 +50,26 @@ def read_published_trades(spark: SparkSession, topic_dir: str) -> DataFrame:
     )
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """True when a write to ``folder`` finished (its success marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
 def write_batch_once(df: DataFrame, folder: str, write) -> None:
     """Run ``write(df.write, folder)`` unless an earlier attempt already finished.
 
-    Spark's committer publishes a folder's files only when the write succeeds,
-    so a batch replayed after a failure either finds the finished output and
-    skips, or finds nothing visible and writes it: nothing is overwritten.
+    Each attempt writes a hidden folder of its own, which readers ignore, and
+    renames it when it is complete. What an attempt that died has left behind
+    is never seen, so a replayed batch neither loses nor repeats records.
     """
-    if not _committed(df.sparkSession, folder):
-        write(df.write.mode("append"), folder)
-
-
-def land_batch(batch: DataFrame, raw_prefix: str, batch_id: int,
+    spark = df.sparkSession
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    final = hadoop_path(folder)
+    store = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(final):
+        return
+    attempt = f"{folder.rpartition('/')[0]}/_attempt-{uuid.uuid4().hex}"
+    write(df.write, attempt)
+    if not store.rename(hadoop_path(attempt), final):
+        raise OSError(f"could not publish {folder}")
+
+
+def land_batch(batch: DataFrame, raw_prefix: str, name: str,
                max_records: int = RAW_OBJECT_RECORDS) -> None:
     """Write one micro-batch of payloads as NDJSON objects plus a landing index.
 
@@ -76,79 +80,80 @@ def land_batch(batch: DataFrame, raw_prefix: str, batch_id: int,
         "partition", "offset", F.col("value").cast("string").alias("line")
     ).persist()
     try:
-        folder = f"{raw_prefix.rstrip('/')}/batch={batch_id:012d}"
+        folder = f"{raw_prefix.rstrip('/')}/batch={name}"
         write_batch_once(
             landed.select("line"), folder,
             lambda w, path: w.option("maxRecordsPerFile", max_records).text(path),
         )
-        index = f"{raw_prefix.rstrip('/')}/{LANDING_INDEX_DIR}/batch={batch_id:012d}"
+        index = f"{raw_prefix.rstrip('/')}/{LANDING_INDEX_DIR}/batch={name}"
         write_batch_once(landed, index, lambda w, path: w.parquet(path))
     finally:
         landed.unpersist()
 
 
 def topic_landing_stream(records: DataFrame, raw_prefix: str, checkpoint: str,
-                         max_records: int = RAW_OBJECT_RECORDS) -> None:
+                         max_records: int = RAW_OBJECT_RECORDS, every: str | None = None) -> None:
     """Land every topic record, unparsed, into the raw zone."""
     writer = records.writeStream.foreachBatch(
-        lambda df, batch_id: land_batch(df, raw_prefix, batch_id, max_records)
+        lambda df, batch_id: land_batch(df, raw_prefix, f"{batch_id:012d}", max_records)
     )
-    run_available(writer, checkpoint)
+    run_stream(writer, checkpoint, every)
 
 
-def read_landing_index(spark: SparkSession, raw_prefix: str) -> DataFrame:
-    """Landed lines with the partition and offset they came from."""
-    return spark.read.parquet(f"{raw_prefix.rstrip('/')}/{LANDING_INDEX_DIR}").select(
+def read_landing_index(spark: SparkSession, raw_prefix: str, name: str | None = None) -> DataFrame:
+    """Landed lines, of all batches or the named one, with the partition and offset they came from."""
+    batch = f"/batch={name}" if name else ""
+    return spark.read.parquet(f"{raw_prefix.rstrip('/')}/{LANDING_INDEX_DIR}{batch}").select(
         "partition", "offset", "line"
     )
 
 
-def raw_replay_stream(lines: DataFrame, clean_dir: str, checkpoint: str) -> None:
+def raw_replay_stream(lines: DataFrame, clean_dir: str, checkpoint: str, every: str | None = None) -> None:
     """Rebuild a clean zone from a stream of raw lines (Parquet file sink)."""
     typed = type_trade_text(non_blank(lines), "line", RECORD_KEY)
     clean = clean_records(typed, keep=RECORD_KEY)
-    run_available(clean.writeStream.format("parquet").option("path", clean_dir), checkpoint)
+    run_stream(clean.writeStream.format("parquet").option("path", clean_dir), checkpoint, every)
 
 
-def scored_topic_stream(records: DataFrame, model: AnomalyModel, out_dir: str, checkpoint: str) -> None:
+def scored_topic_stream(records: DataFrame, model: AnomalyModel, out_dir: str, checkpoint: str,
+                        every: str | None = None) -> None:
     """Score topic records as they arrive with a model loaded once."""
     from tickscope.plans.model_queries import score_topic_batch
 
     scored = score_topic_batch(records, model)
-    run_available(scored.writeStream.format("parquet").option("path", out_dir), checkpoint)
+    run_stream(scored.writeStream.format("parquet").option("path", out_dir), checkpoint, every)
 
 
 def monitor_stream(records: DataFrame, model: AnomalyModel, updates_dir: str, checkpoint: str,
-                   bucket: str = "1 hour", lateness: str = "24 hours") -> None:
+                   bucket: str = "1 hour", every: str | None = None) -> None:
     """Keep per-symbol, per-bucket anomaly measures current as trades arrive.
 
-    The watermark on the trade time accepts trades up to ``lateness`` behind
-    the newest one seen; changed buckets are appended with their batch id, and
-    :func:`current_monitor` keeps the latest version of each bucket.
+    Every micro-batch appends the measures of its own trades, and
+    :func:`current_monitor` adds them up. No state is kept between batches, so
+    a trade counts in its bucket however late it comes.
     """
     from tickscope.operators.ingest import decode_topic_payloads
     from tickscope.plans.training_job import clean_features_of, score_with_model
 
     typed = decode_topic_payloads(records, ("partition", "offset"))
     scored = score_with_model(clean_features_of(typed, ("partition", "offset")), model)
-    measures = anomaly_monitor(scored.withWatermark("ts", lateness), bucket)
 
-    def append_updates(df: DataFrame, batch_id: int) -> None:
+    def append_measures(df: DataFrame, batch_id: int) -> None:
         write_batch_once(
-            df.withColumn("batch_id", F.lit(batch_id).cast("long")),
+            anomaly_monitor(df, bucket),
             f"{updates_dir.rstrip('/')}/batch={batch_id:012d}",
             lambda w, path: w.parquet(path),
         )
 
-    run_available(measures.writeStream.outputMode("update").foreachBatch(append_updates), checkpoint)
+    run_stream(scored.writeStream.foreachBatch(append_measures), checkpoint, every)
 
 
 def current_monitor(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The monitor table: the latest update of every symbol and bucket."""
-    updates = spark.read.parquet(updates_dir)
-    latest = F.max_by(F.struct("window_end", "trades", "anomalies", "anomaly_rate", "max_score"), "batch_id")
+    """The monitor table: the measures of all batches together."""
+    trades, anomalies = F.sum("trades"), F.sum("anomalies")
     return (
-        updates.groupBy("symbol", "window_start")
-        .agg(latest.alias("m"))
-        .select("symbol", "window_start", "m.window_end", "m.trades", "m.anomalies", "m.anomaly_rate", "m.max_score")
+        spark.read.parquet(updates_dir)
+        .groupBy("symbol", "window_start", "window_end")
+        .agg(trades.alias("trades"), anomalies.alias("anomalies"), (anomalies / trades).alias("anomaly_rate"),
+             F.max("max_score").alias("max_score"))
     )

@@ -1,22 +1,18 @@
-"""Running a streaming query over everything available, then stopping."""
+"""Running a streaming query to the end of its input, or until it is stopped."""
 
 from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: float = 600.0) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait for it to finish.
+def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start ``writer`` and wait until its query ends, however long that takes.
 
-    Raises the query's own error if it failed, or a timeout error if it did not
-    finish in time.
+    By default it ends once everything available is processed. With ``every``
+    (for example ``"10 seconds"``) it keeps taking new input at that interval
+    until someone stops it. Raises the query's own error if it failed.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    query.awaitTermination()
     return query

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tickscope.llm import embedding_dedup
 from tickscope.llm.components import Workspace, connected_components
 from tickscope.llm.embedding_dedup import near_duplicate_vectors
 from tickscope.llm.simhash import covering_masks, fingerprint, fingerprint_links, near_duplicate_groups, without_near_duplicates
@@ -78,11 +79,15 @@ def test_document_groups_with_odd_rows(spark, scratch):
     assert near_duplicate_groups(df.limit(0), f"{scratch}/e").count() == 0
 
 
-def test_vector_links_against_all_pairs(spark, scratch):
+@pytest.mark.parametrize("crowd", [50, 3])
+def test_vector_links_against_all_pairs(spark, scratch, monkeypatch, crowd):
+    monkeypatch.setattr(embedding_dedup, "CROWD", crowd)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 2 * crowd)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 24))
     near = base[:30] + rng.normal(size=(30, 24)) * 0.25
-    x = np.vstack([base, near, np.repeat(base[:1], 20, 0), base[1:4] * 3]).astype(np.float32).astype(float)
+    dense = base[5] + rng.normal(size=(70, 24)) * 0.2
+    x = np.vstack([base, near, np.repeat(base[:1], 20, 0), base[1:4] * 3, dense]).astype(np.float32).astype(float)
     labels = [0 if i % 7 else 1 for i in range(len(x))]
     rows = [(i, v.tolist(), label) for i, (v, label) in enumerate(zip(x, labels, strict=True))]
     odd = [(500, None, 0), (501, [0.0] * 24, 0), (502, [float("nan")] * 24, 0), (503, x[0].tolist(), None), (504, [None, 1.0], 0), (505, [1.0, 2.0], 0), (506, [], 0)]

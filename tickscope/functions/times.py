@@ -30,6 +30,11 @@ def _micros_of_day(ts: Column) -> Column:
     return F.pmod(F.unix_micros(ts), F.lit(_MICROS_PER_DAY))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def utc_hour(ts: Column) -> Column:
     """Hour of day 0-23 in UTC."""
     return F.floor(_micros_of_day(ts) / F.lit(_MICROS_PER_HOUR)).cast("int")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickscope.config import table_path
+from tickscope.functions.times import utc_date
 from tickscope.operators.ingest import decode_frames
 from tickscope.plans.cleaning_job import clean_trades
 from tickscope.sources.tables import read_table
@@ -72,7 +73,7 @@ def duplicate_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trade records that resends or restarts repeated, with their extra copies per symbol and day."""
     first = F.min(F.struct("last_modified", *COPY_ORDER))
     repeated = _clean_with_lines(spark, sf_dir).groupBy("line").agg(
-        F.first("symbol").alias("symbol"), F.first(F.to_date(F.date_trunc("day", "ts"))).alias("trade_date"),
+        F.first("symbol").alias("symbol"), F.first(utc_date("ts")).alias("trade_date"),
         F.count("*").alias("copies"), F.countDistinct("object_key").alias("objects"), first.alias("first"),
     ).where("copies > 1")
     extra = repeated.groupBy("symbol", "trade_date").agg(F.sum(F.col("copies") - 1).alias("day_extra_copies"))

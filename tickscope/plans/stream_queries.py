@@ -68,6 +68,17 @@ def anomaly_monitor_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.current_monitor(spark, updates)
 
 
+def live_anomaly_alerts(spark: SparkSession, sf_dir: str, every: str | None = None) -> DataFrame:
+    """An alert for each anomalous trade, raised while frames arrive.
+
+    With ``every`` the job runs on at that interval until it is stopped.
+    """
+    alerts = work_dir(spark, "alerts")
+    frames = frame_stream(spark, table_path(sf_dir, "feed_frames"))
+    jobs.alert_stream(frames, _fixed_model(spark, sf_dir), work_dir(spark, "topic"), alerts, work_dir(spark, "alerts-checkpoint"), every)
+    return spark.read.parquet(alerts).drop("batch")
+
+
 def committed_positions(offsets: DataFrame, group: str, topic: str) -> DataFrame:
     """Each partition's position: the offset of the group's latest commit."""
     latest = F.max_by("committed_offset", F.struct("committed_at", "committed_offset"))

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.config import RAW_OBJECT_RECORDS
+from tickscope.functions.times import parse_trade_time
 from tickscope.operators.cleaning import clean_records, type_trade_text
+from tickscope.operators.features import with_time_features
 from tickscope.operators.ingest import encode_trades, ingest_frames
 from tickscope.operators.model import AnomalyModel
 from tickscope.operators.reports import anomaly_monitor
@@ -148,6 +150,31 @@ def monitor_stream(records: DataFrame, model: AnomalyModel, updates_dir: str, ch
     run_stream(scored.writeStream.foreachBatch(append_measures), checkpoint, every)
 
 
+def alert_stream(frames: DataFrame, model: AnomalyModel, topic_dir: str, alerts_dir: str, checkpoint: str,
+                 every: str | None = None) -> None:
+    """Publish the trades of arriving frames and raise an alert for each anomalous one.
+
+    Every micro-batch appends its payloads to ``topic_dir`` and its alerts to
+    ``alerts_dir``, each once, however often the batch is tried.
+    """
+    from tickscope.plans.training_job import score_with_model
+
+    def publish_and_alert(batch: DataFrame, batch_id: int) -> None:
+        trades = ingest_frames(batch).persist()
+        try:
+            part = f"batch={batch_id:012d}"
+            write_batch_once(encode_trades(trades).select("value"), f"{topic_dir.rstrip('/')}/{part}", lambda w, path: w.text(path))
+            clean = clean_records(trades.withColumn("ts", parse_trade_time(F.col("timestamp"))), keep=("frame_id",))
+            alerts = score_with_model(with_time_features(clean), model).where("anomaly_prediction = 1")
+            write_batch_once(
+                alerts.select("frame_id", "symbol", "price", "volume", "side", "ts", "cluster", "anomaly_score"),
+                f"{alerts_dir.rstrip('/')}/{part}", lambda w, path: w.parquet(path))
+        finally:
+            trades.unpersist()
+
+    run_stream(frames.writeStream.foreachBatch(publish_and_alert), checkpoint, every)
+
+
 def current_monitor(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The monitor table: the measures of all batches together."""
     trades, anomalies = F.sum("trades"), F.sum("anomalies")

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from tickscope.plans.serving_job import infer_columns, run_warehouse_load, stage_listing
+from tickscope.plans.serving_queries import run_serving_refresh
+from tickscope.sources.versions import current_version
 
 COLUMNS = [("trade_key", "bigint"), ("symbol", "string"), ("anomaly_score", "double"), ("cluster", "int")]
 
@@ -50,9 +52,27 @@ def test_bad_files_are_skipped_and_reported(spark, scratch):
     # A text file and a file whose score column holds text, made up for the test.
     spark.createDataFrame([("not parquet",)], "v string").write.text(f"{stage}/junk")
     _rows(spark, 30, 5).withColumn("anomaly_score", F.lit("n/a")).write.parquet(f"{stage}/wrong")
+    _rows(spark, 0, 0).write.parquet(f"{stage}/no rows+")
+    with open(f"{stage}/junk/nothing.parquet", "w"):
+        pass
     report = run_warehouse_load(spark, stage, "t_bad", os.path.join(scratch, "t"), COLUMNS).collect()
     listed = {r.path for r in stage_listing(spark, stage).collect()}
     assert {r.path for r in report} == listed
     status = {r.path.split("/")[-2]: r.status for r in report}
-    assert status == {"good": "loaded", "junk": "skipped", "wrong": "skipped"}
+    assert status == {"good": "loaded", "junk": "skipped", "wrong": "skipped", "no rows+": "loaded"}
+    assert any(r.path.endswith("nothing.parquet") for r in report)
     assert sum(r.rows_loaded for r in report) == spark.table("t_bad").count() == 30
+
+
+def test_refresh_replaces_everything_on_the_second_run(spark, odd_dir, scratch):
+    raw = spark.read.parquet(f"{odd_dir}/raw_zone_lines.parquet")
+    raw.where("line_no % 2 = 0").write.parquet(f"{scratch}/fewer")
+    counts = []
+    for path in (f"{odd_dir}/raw_zone_lines.parquet", f"{scratch}/fewer"):
+        run_serving_refresh(spark, path, f"{scratch}/clean", f"{scratch}/scored", "t_refreshed", f"{scratch}/table")
+        table = spark.table("t_refreshed")
+        assert dict(table.dtypes)["features"] == "array<double>"
+        zones = [spark.read.parquet(current_version(spark, f"{scratch}/{zone}")).count() for zone in ("clean", "scored")]
+        assert zones == [table.count()] * 2
+        counts.append(table.count())
+    assert 0 < counts[1] < counts[0]

@@ -1,35 +1,38 @@
 """Loading staged scored Parquet files into the serving table.
 
-The load is a full refresh: the table is replaced with columns inferred from
-the staged files, then every readable file is loaded, matching columns by name
-without regard to case. Files that cannot be read or whose columns cannot be
-converted to the table's types are skipped and reported, never silently
-dropped.
-
-Per-file footers are read inside Spark tasks (Arrow's Parquet reader, one file
-per row of the stage listing), so a stage with many files is inspected in
-parallel. Files with the same footer schema are then read together by Spark.
+The load is a full refresh: Spark reads the stage with the table's columns,
+matching names without regard to case, and writes a new version of the table's
+data. The table is a view, which then moves to that version. Files that cannot
+be read or converted are skipped and reported, never silently dropped.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator, Sequence
+import io
+from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from tickscope.config import work_dir
+from tickscope.plans.staging import materialize
+from tickscope.sources.versions import new_version
+
+STAGED_FILE = "_staged_file"
+# A Parquet file without rows holds little more than its schema.
+EMPTY_FILE_BYTES = 16 * 1024 * 1024
+
 
-# Upper bound on distinct footer schemas in one stage; each is read as a group.
-MAX_SCHEMA_VARIANTS = 1_000
+def _ddl(columns: Sequence[tuple[str, str]]) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns)
 
-FOOTER_SCHEMA = "path string, readable boolean, num_rows bigint, columns string, error string"
+
+def _plain_path(path: Column) -> Column:
+    """A file's location in one spelling, whichever reader named it."""
+    return F.regexp_replace(path, r"^(\w+):/+", "$1:/")
 
 
 def register_stage(spark: SparkSession, name: str, location: str, fmt: str = "parquet",
@@ -40,7 +43,7 @@ def register_stage(spark: SparkSession, name: str, location: str, fmt: str = "pa
     ``columns`` the view has that schema; otherwise it is inferred. Returns
     False (and leaves no view) when no schema can be inferred from the stage.
     """
-    cols = f"({', '.join(f'`{n}` {t}' for n, t in columns)}) " if columns else ""
+    cols = f"({_ddl(columns)}) " if columns else ""
     try:
         spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW `{name}` {cols}USING {fmt} OPTIONS "
@@ -52,210 +55,89 @@ def register_stage(spark: SparkSession, name: str, location: str, fmt: str = "pa
         return False
 
 
-def stage_listing(spark: SparkSession, stage: str) -> DataFrame:
-    """Every data file under the stage (recursive; names starting with _ or . are not data)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(stage)
-        .select(
-            F.col("path"),
-            F.col("length").cast("long").alias("size"),
-            F.col("modificationTime").alias("last_modified"),
-        )
-    )
-
-
-def _arrow_to_spark(arrow_type) -> str:
-    import pyarrow as pa
-
-    if pa.types.is_int8(arrow_type):
-        return "tinyint"
-    if pa.types.is_int16(arrow_type):
-        return "smallint"
-    if pa.types.is_int32(arrow_type):
-        return "int"
-    if pa.types.is_int64(arrow_type):
-        return "bigint"
-    if pa.types.is_float32(arrow_type):
-        return "float"
-    if pa.types.is_float64(arrow_type):
-        return "double"
-    if pa.types.is_boolean(arrow_type):
-        return "boolean"
-    if pa.types.is_string(arrow_type) or pa.types.is_large_string(arrow_type):
-        return "string"
-    if pa.types.is_binary(arrow_type) or pa.types.is_large_binary(arrow_type):
-        return "binary"
-    if pa.types.is_timestamp(arrow_type):
-        return "timestamp" if arrow_type.tz is not None else "timestamp_ntz"
-    if pa.types.is_date32(arrow_type):
-        return "date"
-    if pa.types.is_decimal(arrow_type):
-        return f"decimal({arrow_type.precision},{arrow_type.scale})"
-    if pa.types.is_list(arrow_type) or pa.types.is_large_list(arrow_type):
-        return f"array<{_arrow_to_spark(arrow_type.value_type)}>"
-    if pa.types.is_struct(arrow_type):
-        return f"struct<{','.join(f'`{f.name}`:{_arrow_to_spark(f.type)}' for f in arrow_type)}>"
-    return str(arrow_type)
-
-
-def _read_footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        out = []
-        for path in batch["path"]:
-            try:
-                uri = "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file://") else path
-                fs, inner = pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-                with fs.open_input_file(inner) as handle:
-                    meta = pq.ParquetFile(handle)
-                    # INT96 is Spark's default timestamp encoding and always
-                    # stands for an instant, though Arrow reads it without zone.
-                    int96 = {
-                        meta.schema.column(j).path
-                        for j in range(len(meta.schema))
-                        if meta.schema.column(j).physical_type == "INT96"
-                    }
-                    columns = [
-                        (f.name, "timestamp" if f.name in int96 else _arrow_to_spark(f.type))
-                        for f in meta.schema_arrow
-                    ]
-                    out.append((path, True, int(meta.metadata.num_rows), json.dumps(columns), None))
-            except Exception as exc:  # any unreadable file is reported, not raised
-                out.append((path, False, 0, None, f"{type(exc).__name__}: {exc}"[:500]))
-        yield pd.DataFrame(out, columns=["path", "readable", "num_rows", "columns", "error"])
-
-
-def file_footers(spark: SparkSession, stage: str) -> DataFrame:
-    """Per data file: readable or not, footer row count and columns (JSON)."""
-    # Ship the footer reader by value so executors need no installed copy.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return stage_listing(spark, stage).select("path").mapInPandas(_read_footers, FOOTER_SCHEMA)
+def _files_without_bytes(spark: SparkSession, stage: str) -> list[tuple[str, int, float]]:
+    root = spark._jvm.org.apache.hadoop.fs.Path(stage)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    above = len(store.makeQualified(root).toString().rstrip("/")) + 1
+    found, files = [], store.listFiles(root, True)
+    while files.hasNext():
+        file = files.next()
+        path = file.getPath().toString()
+        if file.getLen() == 0 and not any(part[:1] in "_." for part in path[above:].split("/")):
+            found.append((path, 0, file.getModificationTime() / 1000))
+    return found
 
 
-def _variants(footers: DataFrame) -> list[tuple[list[tuple[str, str]], int]]:
-    rows = (
-        footers.where("readable").groupBy("columns").agg(F.count(F.lit(1)).alias("files"))
-        .limit(MAX_SCHEMA_VARIANTS + 1).collect()
-    )
-    if len(rows) > MAX_SCHEMA_VARIANTS:
-        raise ValueError("too many distinct file schemas in one stage")
-    return [([tuple(c) for c in json.loads(r.columns)], int(r.files)) for r in rows]
+def stage_listing(spark: SparkSession, stage: str) -> DataFrame:
+    """Every data file under the stage (recursive; names starting with _ or . are not data)."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stage)
+    listed = files.select(_plain_path(F.col("path")).alias("path"), F.col("length").alias("size"), F.col("modificationTime").alias("last_modified"))
+    # Spark's readers pass over files of zero bytes, so those are looked up in the store itself.
+    if len(files.inputFiles()) == listed.count():
+        return listed
+    empty = spark.createDataFrame(_files_without_bytes(spark, stage), "path string, size long, seconds double")
+    return listed.union(empty.select(_plain_path(F.col("path")), "size", F.timestamp_seconds("seconds")))
 
 
 def infer_columns(spark: SparkSession, stage: str) -> list[tuple[str, str]]:
-    """Table columns inferred from the staged files: the schema most files share."""
-    variants = _variants(file_footers(spark, stage))
-    if not variants:
-        raise ValueError(f"no readable Parquet files under {stage}")
-    return max(variants, key=lambda v: v[1])[0]
-
+    """Table columns with their types, taken from all readable staged files together."""
+    reader = spark.read.option("recursiveFileLookup", True).option("ignoreCorruptFiles", True).option("mergeSchema", True)
+    return [(f.name, f.dataType.simpleString()) for f in reader.parquet(stage).schema.fields]
 
-_WIDENING = {
-    "tinyint": {"smallint", "int", "bigint", "float", "double"},
-    "smallint": {"int", "bigint", "float", "double"},
-    "int": {"bigint", "float", "double"},
-    "bigint": {"double"},
-    "float": {"double"},
-}
 
+@F.pandas_udf(BooleanType())
+def _holds_no_rows(contents: pd.Series) -> pd.Series:
+    """Whether each content is a whole Parquet file that has no rows."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
 
-def _convertible(file_type: str, table_type: str) -> bool:
-    return file_type == table_type or table_type in _WIDENING.get(file_type, set())
-
+    def check(content: bytes) -> bool:
+        try:
+            return pq.read_metadata(io.BytesIO(content)).num_rows == 0
+        except (pa.ArrowException, OSError):
+            return False
 
-def _mapping(file_cols: Sequence[tuple[str, str]], table_cols: Sequence[tuple[str, str]]):
-    """Table column -> file column (by name ignoring case), or None if unconvertible."""
-    by_lower = {name.lower(): (name, t) for name, t in file_cols}
-    mapping = {}
-    for name, t in table_cols:
-        hit = by_lower.get(name.lower())
-        if hit is not None and not _convertible(hit[1], t):
-            return None
-        mapping[name] = hit[0] if hit else None
-    return mapping
+    return contents.map(check).astype(bool)
 
 
-def replace_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]], location: str) -> None:
-    """Replace ``table`` by an empty table with the given columns at a new ``location``.
+def load_files(spark: SparkSession, stage: str, columns: Sequence[tuple[str, str]], location: str) -> DataFrame:
+    """Write the staged rows to the new folder ``location`` and report on each file: path, status, rows_loaded.
 
-    The previous table is dropped from the catalog; its files are left alone. A
-    table whose files belong to the catalog is refused, as dropping deletes them.
+    A column that a file lacks is NULL in its rows, and columns that the table
+    lacks are left out. Of a file damaged further in, the rows before the damage
+    are loaded.
     """
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
-        raise ValueError(f"{table} is a managed table; dropping it would delete its files")
-    schema = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns))
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    spark.createDataFrame([], schema).write.mode("errorifexists").option("path", location).saveAsTable(table)
-
-
-def load_by_name(spark: SparkSession, stage: str, table: str,
-                 columns: Sequence[tuple[str, str]]) -> DataFrame:
-    """Load every readable, convertible staged file into ``table`` (a full refresh).
-
-    Returns the per-file report: ``path, status, rows_loaded``.
-    """
-    footers = file_footers(spark, stage).persist()
-    try:
-        variants = _variants(footers)
-        parts: list[DataFrame] = []
-        accepted: list[str] = []
-        for file_cols, _ in variants:
-            mapping = _mapping(file_cols, columns)
-            if mapping is None:
-                continue
-            key = json.dumps([list(c) for c in file_cols])
-            paths = [r.path for r in footers.where(F.col("columns") == key).select("path").collect()]
-            accepted.append(key)
-            data = spark.read.parquet(*paths)
-            types: dict[str, DataType] = {
-                f.name: f.dataType for f in StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in columns)).fields
-            }
-            parts.append(
-                data.select(
-                    *[
-                        (F.col(f"`{src}`").cast(types[name]) if src else F.lit(None).cast(types[name])).alias(name)
-                        for name, src in mapping.items()
-                    ]
-                )
-            )
-        if parts:
-            loaded = parts[0]
-            for part in parts[1:]:
-                loaded = loaded.unionByName(part)
-            # The table was created empty in this load, so appending fills it once.
-            loaded.write.insertInto(table)
-        in_accepted = F.col("columns").isin(*accepted) if accepted else F.lit(False)
-        loaded_file = F.coalesce(F.col("readable") & in_accepted, F.lit(False))
-        status = F.when(loaded_file, F.lit("loaded")).otherwise(F.lit("skipped"))
-        report = footers.withColumn("status", status).select(
-            "path", "status",
-            F.when(F.col("status") == "loaded", F.col("num_rows")).otherwise(F.lit(0)).cast("long").alias("rows_loaded"),
-        )
-        return _materialize_report(spark, report)
-    finally:
-        footers.unpersist()
-
-
-def _materialize_report(spark: SparkSession, report: DataFrame) -> DataFrame:
-    from tickscope.plans.staging import materialize
-
+    reader = spark.read.schema(StructType.fromDDL(_ddl(columns))).option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
+    # The reader writes special characters of a file's name as in a URL.
+    name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    reader.parquet(stage).select("*", _plain_path(name).alias(STAGED_FILE)).write.parquet(location)
+    loaded = spark.read.parquet(location).groupBy(F.col(STAGED_FILE).alias("path")).agg(F.count("*").alias("rows"))
+    report = materialize(spark, stage_listing(spark, stage).select("path").join(loaded, "path", "left"), "loaded-files")
+    # A file that gave no rows was read all the same if it has none.
+    small = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stage).where(F.col("length") <= EMPTY_FILE_BYTES)
+    small = small.select(_plain_path(F.col("path")).alias("path"), "content").join(report.where("rows IS NULL"), "path", "left_semi")
+    empty = small.where(_holds_no_rows("content")).select("path", F.lit(True).alias("empty"))
+    read = F.col("rows").isNotNull() | F.col("empty").isNotNull()
+    report = report.join(empty, "path", "left").select(
+        "path", F.when(read, "loaded").otherwise("skipped").alias("status"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows_loaded"))
     return materialize(spark, report, "load-report")
 
 
 def run_warehouse_load(spark: SparkSession, stage: str, table: str, table_location: str,
                        columns: Sequence[tuple[str, str]] | None = None, preview_rows: int = 50) -> DataFrame:
-    """Refresh ``table`` from the stage: name the stage, replace the table with the
-    inferred columns, load by name, report skipped files, list the stage and
-    show a preview. Returns the per-file report."""
+    """Refresh ``table`` from the stage and return the per-file report.
+
+    The table is a view over the newest version under ``table_location``; it
+    moves there once the load is complete. An existing table of that name that
+    is no view makes the load fail, as replacing it would delete data.
+    """
     if columns is None:
         columns = infer_columns(spark, stage)
     register_stage(spark, f"{table}_stage", stage, columns=columns)
-    replace_table(spark, table, columns, table_location)
-    report = load_by_name(spark, stage, table, columns)
+    version = new_version(table_location)
+    report = load_files(spark, stage, columns, version)
+    names = ", ".join(f"`{name}`" for name, _ in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT {names} FROM parquet.`{version}`")
     listing = work_dir(spark, "stage-listing")
     stage_listing(spark, stage).join(report, "path", "left").write.parquet(listing)
     skipped = report.where(F.col("status") == "skipped").count()

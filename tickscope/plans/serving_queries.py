@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickscope.config import table_path, work_dir
-from tickscope.plans.scoring_job import fixed_centre_scores
+from tickscope.config import DEFAULT_CENTRES, table_path, work_dir
+from tickscope.operators.features import fit_category_index, with_time_features
+from tickscope.plans.cleaning_job import read_clean_zone, run_cleaning_job
+from tickscope.plans.scoring_job import fixed_centre_scores, score_features
 from tickscope.plans.serving_job import infer_columns, run_warehouse_load
+from tickscope.plans.training_job import write_scored
+from tickscope.sources.versions import current_version, make_current, new_version
 
 SERVING_COLUMNS = (
     "object_key", "line_no", "symbol", "ts", "hour_of_day", "day_of_week",
@@ -48,3 +52,29 @@ def serving_table_preview(spark: SparkSession, sf_dir: str, n: int = 50, table:
     """Any ``n`` rows of the freshly loaded serving table."""
     warehouse_load(spark, sf_dir, table)
     return spark.table(table).limit(n)
+
+
+def run_serving_refresh(spark: SparkSession, raw_path: str, clean_zone: str, scored_dataset: str, table: str,
+                        table_location: str, centres=DEFAULT_CENTRES, layout: str = "lines") -> None:
+    """Clean the raw zone, score it and refresh the serving table from the full scored dataset.
+
+    ``clean_zone`` and ``scored_dataset`` keep their names from run to run; each
+    run makes its own version the current one when it is complete.
+    """
+    version = new_version(clean_zone)
+    run_cleaning_job(spark, raw_path, version, layout)
+    make_current(spark, clean_zone, version)
+    features = with_time_features(read_clean_zone(spark, current_version(spark, clean_zone)))
+    index = fit_category_index(features)
+    version = new_version(scored_dataset)
+    write_scored(score_features(features, index, centres).scored, index, version)
+    make_current(spark, scored_dataset, version)
+    run_warehouse_load(spark, current_version(spark, scored_dataset), table, table_location)
+
+
+def serving_refresh(spark: SparkSession, sf_dir: str, table: str = "served_trades") -> DataFrame:
+    """Run the whole batch from the raw zone to the serving table and return the table."""
+    places = (work_dir(spark, name) for name in ("clean-zone", "scored", f"table-{table}"))
+    clean_zone, scored_dataset, location = places
+    run_serving_refresh(spark, table_path(sf_dir, "raw_zone_lines"), clean_zone, scored_dataset, table, location)
+    return spark.table(table)

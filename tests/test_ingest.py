@@ -56,7 +56,7 @@ def test_frame_decode_keeps_objects_only(spark, frames):
     assert set(decoded) == objects
     for fid in objects:
         obj = parse_object(by_id[fid].value)
-        for field in ("type", "product_id", "side", "time"):
+        for field in ("type", "product_id", "price", "last_size", "side", "time"):
             assert decoded[fid][field] == text_of(obj.get(field)), (fid, field)
 
 

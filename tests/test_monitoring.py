@@ -59,6 +59,17 @@ def test_only_one_whole_object_counts(spark):
     assert {r.frame_id for r in decode_frames(df).where("is_object").collect()} == set(range(len(good)))
 
 
+def test_bare_numbers_keep_their_text(spark):
+    # Made-up frames.
+    texts = ["0.00045", "12345678.5", "1.50", "-3E+2", "7", "123456789012345678901234567890"]
+    rows = [(i, '{"type":"5 \\" 6","x":[-1,{"y":NaN}],"price":%s, "last_size" : %s}' % (t, t)) for i, t in enumerate(texts)]
+    rows += [(10, '{"price":01}'), (11, '{"price":1.}'), (12, '{"price":1x}'), (13, '{"side":"' + '\\\\ 1' * 20_000 + '","price":2.0}')]
+    got = {r.frame_id: r for r in decode_frames(spark.createDataFrame(rows, "frame_id long, value string")).collect()}
+    assert [(got[i].price, got[i].last_size, got[i].type) for i in range(len(texts))] == [(t, t, '5 " 6') for t in texts]
+    assert [got[i].is_object for i in (10, 11, 12)] == [False] * 3
+    assert got[13].price == "2.0"
+
+
 def test_time_with_a_line_break_is_no_time(spark):
     df = spark.createDataFrame([("2026-03-02T00:00:00Z",), ("2026-03-02T00:00:00Z\n",), ("2026-03-02T00:00:00\n",)], "t string")
     assert [r[0] is None for r in df.select(parse_trade_time(F.col("t"))).collect()] == [False, True, True]

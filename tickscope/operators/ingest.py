@@ -102,17 +102,19 @@ def frames_with_drop_reason(frames: DataFrame, keep: Sequence[str],
     ).drop("_price", "_size")
 
 
-def encode_trades(trades: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Serialize trades as the topic's UTF-8 JSON payload in ``value``.
-
-    ``extra`` fields (for example the source frame id) ride along after the
-    five trade fields; readers ignore fields they do not know.
-    """
+def encode_trades(trades: DataFrame) -> DataFrame:
+    """Trades as topic records: the frame id as key, the UTF-8 JSON payload as value."""
     return trades.select(
-        *extra, F.to_json(F.struct(*TRADE_FIELDS, *extra)).alias("value")
+        F.col("frame_id").cast("string").alias("key"), F.to_json(F.struct(*TRADE_FIELDS)).alias("value")
     )
 
 
+def published_trades(records: DataFrame) -> DataFrame:
+    """Trades read back from the records that :func:`encode_trades` made."""
+    payload = F.from_json("value", "symbol string, price double, volume double, side string, timestamp string")
+    return records.select(F.col("key").cast("long").alias("frame_id"), payload.alias("t")).select("frame_id", "t.*")
+
+
 def decode_topic_payloads(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Topic payloads as typed trade records; undecodable payloads give NULLs."""
     text = records.select(*keep, F.col("value").cast("string").alias("_text"))

@@ -1,6 +1,6 @@
 """The whole chain from received frames to ranked anomalies.
 
-Ingest publishes trades (carrying their frame id) to the topic folder, the
+Ingest publishes trades (keyed by their frame id) to the topic folder, the
 lander writes the topic into NDJSON raw objects, the cleaner writes the clean
 zone, scoring writes the scored dataset, and the serving query ranks the
 flagged trades. Each stage reads what the previous stage wrote, exactly as
@@ -19,7 +19,7 @@ from tickscope.operators.reports import ranked_anomalies
 from tickscope.plans.ingest_job import run_feed_ingest_job
 from tickscope.plans.scoring_job import score_features
 from tickscope.plans.training_job import write_scored
-from tickscope.sources.raw_zone import non_blank, read_raw_zone
+from tickscope.sources.raw_zone import non_blank
 from tickscope.sources.tables import read_table
 
 TRADE_KEY = ("frame_id",)
@@ -27,20 +27,16 @@ TRADE_KEY = ("frame_id",)
 
 def land_topic_folder(spark: SparkSession, topic_dir: str, raw_prefix: str,
                       max_records: int = RAW_OBJECT_RECORDS) -> None:
-    """Copy topic payloads unparsed into NDJSON objects of at most ``max_records`` lines."""
-    (
-        spark.read.text(topic_dir)
-        .write.mode("errorifexists")
-        .option("maxRecordsPerFile", max_records)
-        .text(raw_prefix)
-    )
+    """Copy topic payloads unparsed into NDJSON objects of at most ``max_records``
+    lines, with an index that names the frame of each line."""
+    records = spark.read.parquet(topic_dir)
+    records.select("value").write.option("maxRecordsPerFile", max_records).text(f"{raw_prefix}/objects")
+    records.select(F.col("key").cast("long").alias("frame_id"), F.col("value").alias("line")).write.parquet(f"{raw_prefix}/index")
 
 
 def clean_landed_trades(spark: SparkSession, raw_prefix: str, clean_path: str) -> DataFrame:
-    """Clean NDJSON raw objects keyed by the frame id they carry; write the clean zone."""
-    lines = non_blank(read_raw_zone(spark, raw_prefix, "ndjson"))
-    typed = type_trade_text(lines, "line", ("object_key", "line_no"), extra_fields=("frame_id",))
-    typed = typed.withColumn("frame_id", F.col("frame_id").try_cast("long"))
+    """Clean the landed lines keyed by their frame id; write the clean zone."""
+    typed = type_trade_text(non_blank(spark.read.parquet(f"{raw_prefix}/index")), "line", TRADE_KEY)
     clean = clean_records(typed, keep=TRADE_KEY)
     clean.write.mode("errorifexists").parquet(clean_path)
     return spark.read.parquet(clean_path)

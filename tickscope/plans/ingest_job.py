@@ -2,54 +2,33 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.config import work_dir
-from tickscope.operators.ingest import encode_trades, frames_with_drop_reason, ingest_frames
-
-TOPIC_SCHEMA = "frame_id bigint, symbol string, price double, volume double, side string, timestamp string"
-
-
-def publish_trades(trades: DataFrame, topic_path: str | None = None, topic: str = "ticker-trades",
-                   brokers: str | None = None) -> None:
-    """Publish trades as UTF-8 JSON payloads.
-
-    With ``brokers`` the payloads go to the Kafka ``topic``; without, they are
-    appended as NDJSON text under ``topic_path/<topic>``, a folder transport
-    that any file or stream reader can consume.
-    """
-    payloads = encode_trades(trades, extra=("frame_id",) if "frame_id" in trades.columns else ())
-    if brokers:
-        (
-            payloads.select(F.col("value").cast("binary").alias("value"))
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", brokers)
-            .option("topic", topic)
-            .save()
-        )
-        return
-    if topic_path is None:
-        raise ValueError("give either brokers or a topic folder")
-    payloads.select("value").write.mode("append").text(f"{topic_path.rstrip('/')}/{topic}")
-
+from tickscope.operators.ingest import encode_trades, frames_with_drop_reason, ingest_frames, published_trades
 
 def run_feed_ingest_job(spark: SparkSession, frames: DataFrame, topic_path: str | None = None,
                         topic: str = "ticker-trades", brokers: str | None = None) -> DataFrame:
-    """Ingest frames, publish the trades, and return the published trades.
+    """Ingest frames, publish the trades as UTF-8 JSON records and return them.
 
-    Trades are materialised once in a new folder of the shared scratch area so the
-    publish and the returned rows come from the same single pass over frames.
+    With ``brokers`` the records go to the Kafka ``topic``. Without, each run
+    adds a folder of records under ``topic_path/<topic>``, which any file or
+    stream reader can consume, and the trades are read back from there.
     """
+    if not brokers and topic_path is None:
+        raise ValueError("give either brokers or a topic folder")
     trades = ingest_frames(frames)
     seen = Observation("ingest")
-    trades = trades.observe(seen, F.count(F.lit(1)).alias("trades"))
-    staged = work_dir(spark, "published")
-    trades.write.mode("errorifexists").parquet(staged)
-    published = spark.read.schema(TOPIC_SCHEMA).parquet(staged)
-    publish_trades(published, topic_path, topic, brokers)
+    writer = encode_trades(trades).observe(seen, F.count(F.lit(1)).alias("trades")).write
+    run = f"{(topic_path or '').rstrip('/')}/{topic}/run={uuid.uuid4().hex}"
+    if brokers:
+        writer.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
+    else:
+        writer.parquet(run)
     print(f"trades published to {topic}: {seen.get['trades']}")
-    return published
+    return trades if brokers else published_trades(spark.read.parquet(run))
 
 
 def run_frame_quarantine_job(spark: SparkSession, frames: DataFrame, quarantine_path: str) -> int:

@@ -11,7 +11,7 @@ from tickscope.config import RAW_OBJECT_RECORDS
 from tickscope.functions.times import parse_trade_time
 from tickscope.operators.cleaning import clean_records, type_trade_text
 from tickscope.operators.features import with_time_features
-from tickscope.operators.ingest import encode_trades, ingest_frames
+from tickscope.operators.ingest import encode_trades, ingest_frames, published_trades
 from tickscope.operators.model import AnomalyModel
 from tickscope.operators.reports import anomaly_monitor
 from tickscope.sources.raw_zone import non_blank
@@ -26,30 +26,24 @@ def feed_ingest_stream(frames: DataFrame, topic_dir: str, checkpoint: str,
                        every: str | None = None) -> None:
     """Ingest a frame stream and publish each trade once as UTF-8 JSON.
 
-    The folder transport is a text file sink, exactly once through its commit
-    log; with ``brokers`` the payloads go to Kafka instead.
+    The folder transport is a Parquet file sink, exactly once through its commit
+    log; with ``brokers`` the records go to Kafka instead.
     """
-    payloads = encode_trades(ingest_frames(frames), extra=("frame_id",))
+    records = encode_trades(ingest_frames(frames))
     if brokers:
         writer = (
-            payloads.select(F.col("value").cast("binary").alias("value"))
-            .writeStream.format("kafka")
+            records.writeStream.format("kafka")
             .option("kafka.bootstrap.servers", brokers)
             .option("topic", topic)
         )
     else:
-        writer = payloads.select("value").writeStream.format("text").option("path", topic_dir)
+        writer = records.writeStream.format("parquet").option("path", topic_dir)
     run_stream(writer, checkpoint, every)
 
 
 def read_published_trades(spark: SparkSession, topic_dir: str) -> DataFrame:
     """Trades published to a topic folder, decoded from their payloads."""
-    schema = "symbol string, price double, volume double, side string, timestamp string, frame_id bigint"
-    return (
-        spark.read.text(topic_dir)
-        .select(F.from_json("value", schema).alias("t"))
-        .select("t.frame_id", "t.symbol", "t.price", "t.volume", "t.side", "t.timestamp")
-    )
+    return published_trades(spark.read.schema("key string, value string").parquet(topic_dir))
 
 
 def write_batch_once(df: DataFrame, folder: str, write) -> None:
@@ -163,7 +157,7 @@ def alert_stream(frames: DataFrame, model: AnomalyModel, topic_dir: str, alerts_
         trades = ingest_frames(batch).persist()
         try:
             part = f"batch={batch_id:012d}"
-            write_batch_once(encode_trades(trades).select("value"), f"{topic_dir.rstrip('/')}/{part}", lambda w, path: w.text(path))
+            write_batch_once(encode_trades(trades), f"{topic_dir.rstrip('/')}/{part}", lambda w, path: w.parquet(path))
             clean = clean_records(trades.withColumn("ts", parse_trade_time(F.col("timestamp"))), keep=("frame_id",))
             alerts = score_with_model(with_time_features(clean), model).where("anomaly_prediction = 1")
             write_batch_once(

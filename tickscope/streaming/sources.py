@@ -33,10 +33,10 @@ def _file_stream(spark: SparkSession, path: str, schema: str, max_files: int | N
 
 def topic_stream(spark: SparkSession, source: str, topic: str = "ticker-trades",
                  brokers: str | None = None, starting_offsets: str = "earliest",
-                 max_files: int | None = None) -> DataFrame:
+                 max_files: int | None = None, group: str = "raw-landing") -> DataFrame:
     """Records of the trade topic with the Kafka source's columns.
 
-    With ``brokers`` it subscribes to Kafka; otherwise ``source`` is a folder
+    With ``brokers`` it subscribes to Kafka as consumer ``group``; otherwise ``source`` is a folder
     (or file) of captured topic records replayed as a file stream.
     """
     if brokers:
@@ -44,6 +44,7 @@ def topic_stream(spark: SparkSession, source: str, topic: str = "ticker-trades",
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", brokers)
             .option("subscribe", topic)
+            .option("kafka.group.id", group)
             .option("startingOffsets", starting_offsets)
             .load()
         )

@@ -12,6 +12,7 @@ text. These helpers pin down one rule used everywhere in the library:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,11 +22,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 # Name of the field that marks the end of the text.
 END_MARKER = "_end_of_text"
 
-# The next bare number of a JSON text, with everything before it that is no number.
-_NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|-(?!\d)|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)"
-)
+# A number as JSON writes it, up to the end of its field.
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?=\s*+[,}])"
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -40,10 +38,13 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     Spark's reader stops after the first value and ignores what follows. The
     text is therefore read as the first element of an array that ends in a
     marker: only if it is exactly one object are there two elements, the second
-    being the marker. Bare numbers are quoted first, as the reader would turn
-    them into doubles and write those out in its own way.
+    being the marker. Bare numbers of the fields are quoted first, as the reader
+    would turn them into doubles and write those out in its own way. An unescaped
+    quote can't stand within a string, so only fields match.
     """
-    text = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    fields = tuple(fields)
+    if fields:
+        text = F.regexp_replace(text, rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+){_NUMBER}', '$1"$2"')
     schema = ArrayType(StructType([StructField(f, StringType()) for f in (*fields, END_MARKER)]))
     parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":"1"}}]')), schema, _JSON_OPTIONS)
     whole = (F.size(parts) == 2) & (F.element_at(parts, -1)[END_MARKER] == "1")

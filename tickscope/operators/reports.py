@@ -10,6 +10,7 @@ its partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,17 +39,13 @@ def global_rank(
     # Pin the sorted layout so both passes below see the same partitions.
     sorted_df = sorted_df.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
-    counts = sorted_df.groupBy(part.alias("p")).count().collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r.p):
-        offsets[int(row.p)] = running
-        running += int(row["count"])
-    if not offsets:
+    counts = {r.p: r["count"] for r in sorted_df.groupBy(part.alias("p")).count().collect()}
+    if not counts:
         return sorted_df.drop("_mid").withColumn(rank_col, F.lit(None).cast("int"))
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    # Rows before each partition, by partition number.
+    before = list(accumulate((counts.get(p, 0) for p in range(max(counts))), initial=0))
     local = F.col("_mid") - F.shiftleft(part, _PARTITION_SHIFT)
-    rank = (offset_map[part] + local + F.lit(1)).cast("int")
+    rank = (F.array(*map(F.lit, before))[part.cast("int")] + local + F.lit(1)).cast("int")
     return sorted_df.withColumn(rank_col, rank).drop("_mid")
 
 

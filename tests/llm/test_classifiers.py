@@ -65,6 +65,21 @@ def test_quality_on_held_out_documents(spark, corpus, scratch):
     assert fit_quality(documents, labels.limit(0), f"{scratch}/none") is None
 
 
+def test_scores_keep_the_true_shares_of_a_cut_down_sample(spark, scratch):
+    # Made-up texts: a tenth is toxic and poor, and the marks of that are sometimes missing or misleading.
+    rng, rows = np.random.default_rng(8), []
+    for i in range(3000):
+        bad = i % 10 == 0
+        marked = rng.random() < (0.9 if bad else 0.06)
+        words = [str(w) for w in rng.choice(ENGLISH, 20)] + ["blorgish ###"] * 3 * marked
+        rows.append((i, " ".join(words), int(bad), int(not bad)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int, quality int")
+    toxicity = fit_toxicity(documents.select("doc_id", "text"), documents, per_label=250)
+    quality = fit_quality(documents.select("doc_id", "text"), documents, f"{scratch}/q", per_label=250)
+    scores = documents.select(F.avg(toxicity_score(F.col("text"), toxicity)), F.avg(quality_score(F.col("text"), quality)))
+    assert scores.head() == pytest.approx((0.1, 0.9), abs=0.04)
+
+
 def test_isotonic_curve():
     assert isotonic(np.array([1.0, 3, 2, 4]), np.array([1.0, 1, 1, 1])).tolist() == [1, 2.5, 2.5, 4]
 

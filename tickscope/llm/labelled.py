@@ -31,10 +31,17 @@ def sample_per_label(rows: DataFrame, label: str, key: str, per_label: int) -> D
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame, label: str, per_label: int) -> DataFrame:
-    """Texts of a bounded sample of labelled documents: doc_id, text, label.
+    """Texts of a bounded sample of labelled documents: doc_id, text, label, weight.
 
     The sample is drawn from the narrow label table first, so it is small enough
-    to broadcast and no text is shuffled.
+    to broadcast and no text is shuffled. A row's weight is the number of
+    labelled rows it stands for: weighted sums keep the labels' true shares,
+    whichever labels were cut down.
     """
-    drawn = sample_per_label(labels.select("doc_id", F.col(label).alias("label")), "label", "doc_id", per_label)
+    known = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IS NOT NULL")
+    drawn = sample_per_label(known, "label", "doc_id", per_label)
+    counts, weight = dict(known.groupBy("label").count().collect()), F.lit(1.0)
+    for value, taken in drawn.groupBy("label").count().collect():
+        weight = F.when(F.col("label") == F.lit(value), F.lit(counts[value] / taken)).otherwise(weight)
+    drawn = drawn.withColumn("weight", weight)
     return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")

@@ -116,7 +116,7 @@ def _summed(rows: DataFrame, part) -> np.ndarray:
         total = 0
         for batch in batches:
             if len(batch):
-                total = total + part(np.stack(batch["statistics"]), batch["label"].to_numpy(float), batch["for_curve"].to_numpy(bool))
+                total = total + part(np.stack(batch["statistics"]), batch["label"].to_numpy(float), batch["weight"].to_numpy(float), batch["for_curve"].to_numpy(bool))
         if np.ndim(total):
             yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
 
@@ -125,7 +125,7 @@ def _summed(rows: DataFrame, part) -> np.ndarray:
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, scratch: str, per_label: int = TRAINING_ROWS_PER_LABEL, seed: int = 7) -> QualityModel | None:
-    """Fit on at most about ``per_label`` labelled documents of each kind.
+    """Fit on at most about ``per_label`` labelled documents of each kind, weighted to their true shares.
 
     ``labels`` holds doc_id and quality (0 or 1); ``scratch`` is a new folder
     that all executors reach, for the statistics of the labelled documents.
@@ -133,10 +133,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, scratch: str, per_label
     statistics = F.pandas_udf(lambda texts: pd.Series(list(_statistics(texts))), "array<double>")
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(CURVE_EVERY)) == 0
     chosen = labelled_documents(documents, labels, "quality", per_label)
-    chosen.select(statistics("text").alias("statistics"), "label", for_curve.alias("for_curve")).write.parquet(scratch)
+    chosen.select(statistics("text").alias("statistics"), "label", "weight", for_curve.alias("for_curve")).write.parquet(scratch)
     rows = documents.sparkSession.read.parquet(scratch)
 
-    moments = _summed(rows, lambda x, y, c: np.concatenate([[len(x)], x.sum(0), (x * x).sum(0)]))
+    moments = _summed(rows, lambda x, y, w, c: np.concatenate([[w.sum()], w @ x, w @ (x * x)]))
     if not len(moments):
         return None
     size = (len(moments) - 1) // 2
@@ -145,9 +145,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, scratch: str, per_label
     random = np.random.default_rng(seed)
     model = QualityModel(mean, scale, random.normal(size=(size, FEATURES)) / KERNEL_WIDTH, random.uniform(0, 2 * np.pi, FEATURES), np.zeros(FEATURES + 1), np.zeros(1), np.zeros(1))
 
-    def equations(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> np.ndarray:
-        z, y = model.features(x[~c]), y[~c]
-        return np.concatenate([[len(z)], z.T @ y, (z.T @ z).ravel()])
+    def equations(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: np.ndarray) -> np.ndarray:
+        z, y, w = model.features(x[~c]), y[~c], w[~c]
+        return np.concatenate([[w.sum()], z.T @ (w * y), (z.T @ (w[:, None] * z)).ravel()])
 
     sums = _summed(rows, equations)
     width = FEATURES + 1
@@ -155,10 +155,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, scratch: str, per_label
     model = QualityModel(model.mean, model.scale, model.directions, model.phases, np.linalg.solve(gram, sums[1 : width + 1]), model.curve_at, model.curve)
     edges = np.linspace(-0.5, 1.5, STEPS)
 
-    def histogram(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> np.ndarray:
+    def histogram(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: np.ndarray) -> np.ndarray:
         step = np.clip(np.searchsorted(edges, model.features(x) @ model.weights), 0, STEPS - 1)
         use = c if c.any() else ~c
-        return np.concatenate([np.bincount(step[use], minlength=STEPS), np.bincount(step[use], y[use], STEPS)])
+        return np.concatenate([np.bincount(step[use], w[use], STEPS), np.bincount(step[use], (w * y)[use], STEPS)])
 
     counts = _summed(rows, histogram).reshape(2, STEPS)
     full = counts[0] > 0

@@ -176,13 +176,14 @@ def learn_lexicon(rows: DataFrame, all_toxic: int, all_clean: int) -> tuple[tupl
     return tuple(sorted(lexicon.items()))
 
 
-def _fit_curve(signals: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Ridge-penalised logistic regression by Newton's method."""
+def _fit_curve(signals: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
+    """Ridge-penalised logistic regression on weighted rows by Newton's method."""
+    weights = weights / weights.mean()  # so that the penalty counts as much in any sample
     w = np.zeros(signals.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(signals @ w, -500, 500)))
-        slope = signals.T @ (labels - p) - 0.01 * w
-        bend = (signals * (p * (1 - p))[:, None]).T @ signals + 0.01 * np.eye(len(w))
+        slope = signals.T @ (weights * (labels - p)) - 0.01 * w
+        bend = (signals * (weights * p * (1 - p))[:, None]).T @ signals + 0.01 * np.eye(len(w))
         w += np.linalg.solve(bend, slope)
     return tuple(map(float, w))
 
@@ -190,6 +191,9 @@ def _fit_curve(signals: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = TRAINING_ROWS_PER_LABEL) -> ToxicityModel:
     """Learn a model from at most about ``per_label`` labelled documents of each kind.
 
+    The lexicon compares rates within each kind; the curve weighs the kinds by
+    their true shares.
+
     ``labels`` holds doc_id and toxic (0 or 1).
     """
     rows = labelled_documents(documents, labels, "toxic", per_label)
@@ -201,7 +205,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_label: int = TRAIN
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             signals = pd.DataFrame(_measure(entries, batch["text"]), columns=["a", "b", "c", "d"])
-            yield signals.assign(label=batch["label"].to_numpy())
+            yield signals.assign(label=batch["label"].to_numpy(), weight=batch["weight"].to_numpy())
 
-    measured = rows.mapInPandas(measure, "a double, b double, c double, d double, label int").toPandas()
-    return ToxicityModel(entries, _fit_curve(measured[["a", "b", "c", "d"]].to_numpy(), measured["label"].to_numpy()))
+    measured = rows.mapInPandas(measure, "a double, b double, c double, d double, label int, weight double").toPandas()
+    return ToxicityModel(entries, _fit_curve(measured[["a", "b", "c", "d"]].to_numpy(), measured["label"].to_numpy(), measured["weight"].to_numpy()))

@@ -83,6 +83,20 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r[0] for r in rows.select(main_text(F.col("html"))).collect()][:3] == ["", "", "a"]
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "with-ad", "comments-open", "no-sidebar", "page--with-comments", "sidebar-right"])
+def test_main_text_inside_wrappers_named_after_other_parts(name):
+    # Made-up pages.
+    article = "<article><h1>Tea</h1><p>Pour the water while it is still hot.</p></article>"
+    aside = '<div class="sidebar"><article><p>Read about cake too.</p></article></div>'
+    text = "Tea\n\nPour the water while it is still hot."
+    model = fitted_model()
+    assert model.main_text(f'<body><div class="{name}">{article}<aside>Most read</aside></div><footer>us</footer>') == text
+    assert model.main_text(f'<body class="{name}">{article}{aside}') == text
+    assert model.main_text(f'<div class="{name}"><main>{article}</main></div>{aside}') == text
+    plain = article.replace("article", "div")
+    assert model.main_text(f"<body>{plain}{aside}") == text
+
+
 def test_pipeline_keeps_columns_and_filters(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

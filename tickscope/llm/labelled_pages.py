@@ -22,6 +22,8 @@ PAGES = (
     """<body><div class="alert notice"><p>This site will be closed on Sunday night for repairs.</p></div><div class="content"><div class="search"><form><p>Search our whole archive of old papers</p></form></div><div class="mainmark"><h1>Old maps</h1><p>The library has put its oldest maps on show.</p><dl><dt>Opening hours</dt><dd>Ten to six</dd></dl></div></div><div class="popup modal overlay"><p>Wait, do not leave before you have seen this.</p></div><div class="replies responses"><div class="reply"><p>I saw them and they are lovely.</p></div></div><div class="disclaimer legal copyright"><p>No guarantee is given for anything said here.</p></div></body>""",
     """<body><main class="mainmark"><h1>Notes on a walk</h1><p>We left at dawn and followed the river.</p><h2>The way back</h2><p>It was dark when we came home.</p></main><aside><p>Other walks that you may like as well.</p></aside><div class="sponsored sponsor"><p>Boots that last for a lifetime of walks.</p></div><div class="pagination pager"><a>Next</a></div></body>""",
     """<body><nav><ul><li><a>Eins</a></li><li><a>Zwei</a></li></ul></nav><div class="ad">Ein Angebot, das es nur heute gibt.</div><article class="mainmark"><h1>Ein Tag am See</h1><p><b>Ein Tag am See beginnt mit Nebel.<br><p>Dann kommt die Sonne.</p><p>Am Abend wird es still.</p></article><footer>&copy; am See</footer></body>""",
+    """<body class="no-sidebar comments-open"><div class="wrapper has-sidebar"><div class="entry mainmark"><h1>The ferry</h1><p>The ferry sails again from the first of May.</p></div><div class="sidebar"><p>Timetables of all other lines are here.</p></div></div><footer><p>Harbour office</p></footer></body>""",
+    """<body><div class="page with-ad"><article class="mainmark"><h1>The mill</h1><p>The old mill grinds again after a hundred years.</p></article><div class="ad">Flour by the sack, brought to your door.</div></div></body>""",
 )
 
 # Words that name elements without main text, and the elements that never hold any.

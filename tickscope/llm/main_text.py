@@ -7,7 +7,9 @@ another such element are left out.
 
 How much an element says about the words in it is learned from labelled pages
 (see ``labelled_pages``), by logistic regression on tag names and on the words
-of class, id and role attributes.
+of class, id and role attributes. Names that tell what an element holds, such as
+``has-sidebar``, don't count, nor do those of the elements around the page's
+``main``. Those around an article count unless they would cost the page its articles.
 
 Results: a null or empty page, and one without any main text, gives an empty
 text. Unclosed, crossing and cut-off markup is read as far as it goes.
@@ -48,16 +50,42 @@ PIECES = re.compile(
 )
 NAMING = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words of a name after which it tells what the element holds or lacks, and last words that tell a state of the page.
+HOLDING = frozenset("has have with no without hide hides show shows".split())
+STATES = frozenset("open opened closed enabled disabled active visible hidden on off layout".split())
+HEADINGS = frozenset(f"<h{n}>" for n in range(1, 7))
+# Marks the name words of elements around an article.
+OUTER = "^"
 
 # What a tag may cost, in words, when the scan is fitted.
 TAG_COSTS = (0.02, 0.05, 0.1, 0.2, 0.4)
 
 
+def name_words(name: str) -> list[str]:
+    """The words of one name that tell what its element is."""
+    words = [w.lower() for w in NAME_WORDS.findall(name)]
+    for i, word in enumerate(words):
+        if word in HOLDING:
+            return words[:i]
+    return [] if words and words[-1] in STATES else words
+
+
 @lru_cache(maxsize=50_000)
 def element_signs(tag: str, attributes: str) -> frozenset[str]:
     """The tag's name and the words of its naming attributes."""
+    if tag in ("html", "body"):  # their names describe the page
+        attributes = ""
     named = " ".join("".join(m) for m in NAMING.findall(attributes))
-    return frozenset([f"<{tag}>", *(w.lower() for w in NAME_WORDS.findall(named))])
+    return frozenset([f"<{tag}>", *(w for name in named.split() for w in name_words(name))])
+
+
+def inherited_signs(outer: frozenset[str], tag: str) -> frozenset[str]:
+    """What an element with this tag takes over from the signs around it."""
+    if tag == "main":
+        return frozenset(s for s in outer if s[0] == "<")
+    if tag == "article":
+        return frozenset(s if s[0] in ("<", OUTER) else OUTER + s for s in outer)
+    return outer
 
 
 def blocks_of(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
@@ -110,7 +138,7 @@ def blocks_of(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
                 if stack[i][0] in SCOPES:
                     break
         if tag not in EMPTY_TAGS and not m[4].endswith("/"):
-            stack.append((tag, stack[-1][1] | element_signs(tag, m[4])))
+            stack.append((tag, inherited_signs(stack[-1][1], tag) | element_signs(tag, m[4])))
     text_until(len(page))
     yield from block()
 
@@ -127,16 +155,29 @@ class PageModel:
         if signs not in self.known:
             if len(self.known) > 50_000:
                 self.known.clear()
-            odds = self.base + sum(self.weights.get(s, 0.0) for s in signs)
+            odds = self.base + sum(self.weights.get(s, 0.0) for s in {s.removeprefix(OUTER) for s in signs})
             chance = 1 / (1 + np.exp(-odds))
             self.known[signs] = float(chance) if chance > 0.5 else 0.0
         return self.known[signs]
 
     def main_text(self, page: str | None) -> str:
         """The page's main text, its blocks apart by an empty line."""
+        blocks = list(blocks_of(page or ""))
+        gain, text = self.best_stretch(blocks)
+        in_articles = [signs for *_, signs in blocks if "<article>" in signs and not signs & HEADINGS]
+        if in_articles and not any(map(self.word_score, in_articles)):
+            # If most of the text is in these articles, the names around them describe the page's frame.
+            inner = [(tags, words, frozenset(s for s in signs if s[0] != OUTER)) for tags, words, signs in blocks]
+            inner_gain, inner_text = self.best_stretch(inner)
+            if inner_gain > 2 * gain:
+                return inner_text
+        return text
+
+    def best_stretch(self, page_blocks: list[tuple[int, str, frozenset[str]]]) -> tuple[float, str]:
+        """The highest sum of any stretch of blocks, and the text of that stretch."""
         best = total = 0.0
         start, chosen, blocks = 0, (0, 0), []
-        for tags, text, signs in blocks_of(page or ""):
+        for tags, text, signs in page_blocks:
             total -= self.tag_cost * tags
             if total <= 0:
                 start, total = len(blocks), 0.0
@@ -145,11 +186,12 @@ class PageModel:
             total += worth * (text.count(" ") + 1)
             if total > best:
                 best, chosen = total, (start, len(blocks))
-        return "\n\n".join(text for text, worth in blocks[slice(*chosen)] if worth)
+        return best, "\n\n".join(text for text, worth in blocks[slice(*chosen)] if worth)
 
 
 def _labelled_blocks(page: str) -> list[tuple[str, frozenset[str], bool]]:
-    return [(text, signs - {MAIN}, MAIN in signs) for _, text, signs in blocks_of(page)]
+    blocks = [(text, frozenset(s.removeprefix(OUTER) for s in signs)) for _, text, signs in blocks_of(page)]
+    return [(text, signs - {MAIN}, MAIN in signs) for text, signs in blocks]
 
 
 @lru_cache(maxsize=1)

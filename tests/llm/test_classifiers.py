@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickscope.llm.language import fit_language, language_of
-from tickscope.llm.quality import fit_quality, isotonic, quality_score
+from tickscope.llm.quality import document_statistics, fit_quality, isotonic, quality_score
 from tickscope.llm.toxicity import ToxicityModel, fit_toxicity, fold, match_weight, toxicity_score
 
 # All texts here are made up from these words.
@@ -80,6 +80,11 @@ def test_scores_keep_the_true_shares_of_a_cut_down_sample(spark, scratch):
     assert scores.head() == pytest.approx((0.1, 0.9), abs=0.04)
 
 
+@pytest.mark.parametrize("size", [10, 6000, 20_000])
+def test_share_of_capitals_in_the_whole_text(size):
+    assert document_statistics("Éa" * (size // 2))[-1] == 0.5
+
+
 def test_isotonic_curve():
     assert isotonic(np.array([1.0, 3, 2, 4]), np.array([1.0, 1, 1, 1])).tolist() == [1, 2.5, 2.5, 4]
 

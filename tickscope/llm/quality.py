@@ -46,7 +46,7 @@ def document_statistics(text: str | None) -> list[float]:
     words = raw.split()
     n = max(1, len(words))
     lines = raw.split(b"\n")
-    capitals = sum(c.isupper() for c in text[:: max(1, len(text) // 4096)]) / min(len(text), 4096)
+    capitals = sum(map(str.isupper, text)) / len(text)
     return [
         *(float(counts[list(g)].sum()) for g in BYTE_GROUPS),
         np.log1p(len(raw)),

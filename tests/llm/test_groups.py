@@ -79,6 +79,15 @@ def test_document_groups_with_odd_rows(spark, scratch):
     assert near_duplicate_groups(df.limit(0), f"{scratch}/e").count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_ids_repeat(spark, scratch):
+    # Made-up texts, of which two are near copies but not equal.
+    texts = [" ".join(f"w{i}" for i in range(n)) for n in range(300, 400)]
+    text, near = next((a, b) for a, b in zip(texts, texts[1:]) if 0 < ((fingerprint(a, 3) ^ fingerprint(b, 3)) % (1 << 64)).bit_count() <= 2)
+    rows = [(4, text), (4, text), (9, near), (9, "something else entirely here"), (None, text)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), f"{scratch}/r").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, text), (4, text), (9, "something else entirely here")]
+
+
 @pytest.mark.parametrize("crowd", [50, 3])
 def test_vector_links_against_all_pairs(spark, scratch, monkeypatch, crowd):
     monkeypatch.setattr(embedding_dedup, "CROWD", crowd)

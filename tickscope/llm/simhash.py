@@ -100,7 +100,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int, work: Workspace) ->
     return met.select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b")).where("a <> b").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, folder: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, folder: str, shingle_words: int = 3, max_distance: int = 2, carried: tuple[str, ...] = ()) -> DataFrame:
     """Every document's fingerprint and group: doc_id, fingerprint, component_id.
 
     Documents are linked where their fingerprints differ in at most
@@ -108,23 +108,30 @@ def near_duplicate_groups(documents: DataFrame, folder: str, shingle_words: int
     reachable over links. Null, empty and blank texts have fingerprint zero and
     are linked like others. Repeated rows give repeated results. A row without
     doc_id joins its group but can't name it. ``folder`` is a new folder that
-    all executors reach.
+    all executors reach. Columns named in ``carried`` are passed on.
     """
     work = Workspace(folder)
-    prints = work.keep(documents.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("print")), "prints")
+    prints = work.keep(documents.select("doc_id", *carried, fingerprint_column(F.col("text"), shingle_words).alias("print")), "prints")
     firsts = work.keep(prints.groupBy("print").agg(F.min("doc_id").alias("node")), "firsts")
     edges = fingerprint_links(firsts.where("node IS NOT NULL"), max_distance, work)
     roots = connected_components(edges, work)
     groups = firsts.join(roots, "node", "left").select("print", F.coalesce("root", "node").alias("component_id"))
     groups = work.keep(groups, "groups")
-    return prints.join(groups, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+    return prints.join(groups, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", *carried)
 
 
 def without_near_duplicates(documents: DataFrame, folder: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The documents without near copies: of each group the row with the smallest doc_id stays.
 
-    Of repeated rows with that doc_id one stays; rows without doc_id stay.
+    Of repeated rows with that doc_id one stays; rows without doc_id stay. Rows
+    are told apart by a number of their own, so different texts under one doc_id
+    are judged each for itself.
     """
-    groups = near_duplicate_groups(documents, folder, shingle_words, max_distance)
-    others = Workspace(folder).keep(groups.where("doc_id <> component_id").select("doc_id").distinct(), "others")
-    return documents.join(others, "doc_id", "left_anti").select(documents.columns)
+    work = Workspace(folder)
+    rows = work.keep(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    numbered = rows.select(F.col("row").alias("doc_id"), "document.text", F.col("document.doc_id").alias("name"))
+    groups = near_duplicate_groups(numbered, folder, shingle_words, max_distance, carried=("name",))
+    named = work.keep(groups.where("name IS NOT NULL").select(F.col("doc_id").alias("row"), "name", "component_id"), "named")
+    first = named.groupBy("component_id").agg(F.min(F.struct("name", "row"))["row"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = work.keep(named.join(work.keep(first, "first"), "component_id").where("row <> first").select("row"), "others")
+    return rows.join(others, "row", "left_anti").select("document.*")

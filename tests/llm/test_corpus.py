@@ -83,6 +83,12 @@ def test_main_text_of_unseen_layouts(spark):
     assert [r[0] for r in rows.select(main_text(F.col("html"))).collect()][:3] == ["", "", "a"]
 
 
+def test_text_after_a_self_closed_drawing():
+    # A made-up page.
+    page = '<article><p>Before it.</p><svg class="icon" viewBox="0 0 1 1"/><p>After it.</p><svg><text>Hidden</text></svg><p>The end.</p></article>'
+    assert fitted_model().main_text(page) == "Before it.\n\nAfter it.\n\nThe end."
+
+
 @pytest.mark.parametrize("name", ["has-sidebar", "with-ad", "comments-open", "no-sidebar", "page--with-comments", "sidebar-right"])
 def test_main_text_inside_wrappers_named_after_other_parts(name):
     # Made-up pages.

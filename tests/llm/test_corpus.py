@@ -35,6 +35,14 @@ def test_mixed_documents_follow_the_weights(spark, scratch):
     assert mix_sources(docs.limit(0), f"{scratch}/e", max_passes=2.0).count() == 0
 
 
+def test_mixed_documents_come_in_training_order(spark, scratch):
+    rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ids = [r.doc_id for r in corpus_pipeline.mix(spark, docs, scratch).collect()]
+    assert len(ids) > 2000 and sorted(ids[:2000]) == list(range(2000))  # every document before any repetition
+    assert ids[:2000] != list(range(2000))
+
+
 def test_flat_files_are_counted_across_blocks(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_counts, "RUN_BLOCKS", 3)
     rng, files, expected = np.random.default_rng(1), [], []

@@ -88,6 +88,18 @@ def test_one_row_of_each_group_stays_whatever_ids_repeat(spark, scratch):
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, text), (4, text), (9, "something else entirely here")]
 
 
+@pytest.mark.parametrize("hashes", [2, 3, 4, 5])
+def test_finer_buckets_miss_no_more_pairs(hashes):
+    rng = np.random.default_rng(1)
+    a, b = rng.normal(size=(2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    x, y = embedding_dedup.buckets(a, hashes), embedding_dedup.buckets(b, hashes)
+    met = (x[:, :, :, None] == y[:, :, None, :]).any((2, 3))
+    assert (1 - met.mean()) ** met.shape[1] < 2e-5  # what one table misses, over all tables
+
+
 @pytest.mark.parametrize("crowd", [50, 3])
 def test_vector_links_against_all_pairs(spark, scratch, monkeypatch, crowd):
     monkeypatch.setattr(embedding_dedup, "CROWD", crowd)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tickscope.llm.components import Workspace, connected_components
 
-# Tables, and the axes per hash from which a table's buckets are combined. At a
-# cosine of 0.93 a pair meets in none of the tables less than once in 300 times.
+# Tables at two hashes each, and the axes per hash from which a table's buckets are
+# combined. At a cosine of 0.93 a pair of 64 dimensions meets in none of the tables
+# about once in 80,000 times.
 TABLES = 6
 AXES = 4
 # Vectors from which a bucket is compared in blocks, and most vectors of a block, roughly.
@@ -45,8 +46,13 @@ def hadamard(x: np.ndarray) -> np.ndarray:
     return x / math.sqrt(size)
 
 
-def buckets(vectors: np.ndarray, hashes: int, tables: int = TABLES, seed: int = 5) -> np.ndarray:
-    """Buckets of unit vectors in every table, the likeliest first: (rows, tables, 2 * hashes)."""
+def buckets(vectors: np.ndarray, hashes: int, seed: int = 5) -> np.ndarray:
+    """Buckets of unit vectors in every table, the likeliest first: (rows, tables, 2 * hashes).
+
+    More hashes make a table miss more pairs, so their number sets that of the
+    tables: half as many again for each further hash, roughly, miss no more.
+    """
+    tables = math.ceil(TABLES * 2 ** (hashes / 2 - 1))
     rows, size = vectors.shape
     padded = np.zeros((rows, 1 << max(2, size - 1).bit_length()))
     padded[:, :size] = vectors

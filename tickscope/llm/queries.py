@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.config import table_path, work_dir
+from tickscope.llm.alignment import align_documents, count_links
 from tickscope.llm.bpe import encode_documents
 from tickscope.llm.embedding_dedup import near_duplicate_vectors
 from tickscope.llm.labelled import id_remainder
 from tickscope.llm.language import fit_language, language_of
 from tickscope.llm.main_text import main_text
 from tickscope.llm.mixing import mix_sources
+from tickscope.llm.packed_ids import read_tokens, write_tokens
 from tickscope.llm.quality import fit_quality, quality_score
 from tickscope.llm.simhash import near_duplicate_groups
 from tickscope.llm.top_k import top_k, whole_numbers
@@ -95,3 +97,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     texts = _table(spark, folder, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in the packed token files made of the corpus."""
+    files = work_dir(spark, "packed-ids")
+    write_tokens(spark, _table(spark, folder, "documents"), tokenizer_file(), files, end_id=0)
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return read_tokens(spark, files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokenization of every document correspond."""
+    aligned = align_documents(spark, _table(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), work_dir(spark, "alignment"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")

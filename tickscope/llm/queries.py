@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickscope.config import table_path, work_dir
 from tickscope.llm.alignment import align_documents, count_links
 from tickscope.llm.bpe import encode_documents
+from tickscope.llm.divergence import source_divergence
 from tickscope.llm.embedding_dedup import near_duplicate_vectors
 from tickscope.llm.labelled import id_remainder
 from tickscope.llm.language import fit_language, language_of
@@ -113,3 +114,8 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), work_dir(spark, "alignment"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def source_vocabulary_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their use of terms, and what is typical of each."""
+    return source_divergence(_table(spark, folder, "documents"), work_dir(spark, "divergence"), min_documents=3, top=200)

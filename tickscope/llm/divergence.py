@@ -209,7 +209,8 @@ def source_divergence(documents: DataFrame, folder: str, min_documents: int = 3,
         "lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source", F.lit(None).cast("string").alias("term"), "n", "n_terms")
 
     schema = "lang string, source string, part string, item string, value long"
-    compared = leaves.union(everywhere).groupBy("lang", "block").applyInPandas(lambda rows: _compare_block(rows, top), schema)
+    # Dealt anew by block: a join on the language alone would leave all its blocks in one task.
+    compared = leaves.union(everywhere).repartition("lang", "block").groupBy("lang", "block").applyInPandas(lambda rows: _compare_block(rows, top), schema)
     compared = work.keep(compared, "compared")
     pairs = compared.where("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")

@@ -13,7 +13,7 @@ from tickscope.llm.alignment import Rows, align_documents, count_links, from_var
 from tickscope.llm.library_encoder import SentencePieceEncoder
 
 # Made-up parts that texts are put together from.
-PARTS = [" ", "  ", "\n", "\t", "\xa0", "the", " The", " unbelievable", "é", "漢字", "😀", "1234", "...", "<|endoftext|>", "</s>", "▁", "x" * 30]
+PARTS = [" ", "  ", "\n", "\t", "\xa0", "the", " The", " unbelievable", "é", "漢字", "😀", "1234", "...", "<|endoftext|>", "</s>", "▁", "x" * 30, "\ufdd0", "\0", " a b c"]
 
 
 @pytest.fixture(scope="module")
@@ -96,8 +96,8 @@ def test_sentencepiece_ids_equal_the_library_on_whole_texts(model_path):
     rng = random.Random(6)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 12))) for _ in range(3000)]
     with open(model_path, "rb") as file:
-        found = SentencePieceEncoder(file.read()).encode(texts)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library.encode(texts)
+        ids, sizes = SentencePieceEncoder(file.read()).encode_step(texts)
+    assert [found.tolist() for found in np.split(ids, np.cumsum(sizes)[:-1])] == library.encode(texts)
 
 
 def test_corpus_query(spark, data_dir, tokenizer_path, model_path):

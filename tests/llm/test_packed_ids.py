@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tickscope.llm import packed_ids, queries
+from tickscope.llm import library_encoder, packed_ids, queries
 from tickscope.llm.library_encoder import LibraryEncoder
 from tickscope.llm.packed_ids import pack, read_tokens, unpack, write_tokens
 
 # Made-up parts that texts are put together from.
-PARTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "'s", "the", " The", "é", "漢字", "😀", "1", "...", " <|endoftext|>", "x" * 50]
+PARTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "'s", "the", " The", "é", "漢字", "😀", "1", "...", " <|endoftext|>", "x" * 50, "\ufdd0", "\ufdd2", "\0"]
 
 
 @pytest.mark.parametrize("n", [0, 1, 61, 1023, 1024, 1025, 4000])
@@ -32,7 +32,7 @@ def test_small_values_share_words():
 
 
 @pytest.mark.parametrize("special", [True, False])
-def test_ids_equal_the_library_on_whole_texts(tokenizer_path, special):
+def test_ids_equal_the_library_on_whole_texts(tokenizer_path, special, monkeypatch):
     library = Tokenizer.from_file(tokenizer_path)
     library.encode_special_tokens = not special
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -40,7 +40,9 @@ def test_ids_equal_the_library_on_whole_texts(tokenizer_path, special):
     rng = random.Random(5)
     texts = [None, "", *("".join(rng.choices(PARTS, k=rng.randint(0, 12))) for _ in range(3000))]
     expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    monkeypatch.setattr(library_encoder, "STEP_CHARACTERS", 5000)
+    found = [ids for _, step, sizes in encoder.encode(texts) for ids in np.split(step, np.cumsum(sizes)[:-1])]
+    assert [ids.tolist() for ids in found] == expected
 
 
 def test_files_hold_documents_in_order(spark, scratch, tokenizer_path, monkeypatch):

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickscope.llm.bpe import codec_of, read_definition
+from tickscope.llm.bpe import read_definition
 from tickscope.llm.components import Workspace
-from tickscope.llm.library_encoder import library_encoder, sentencepiece_encoder
+from tickscope.llm.library_encoder import library_encoder, ranges, sentencepiece_encoder
 
 # Characters of the documents that are multiplied at once and share a list of pairs.
-CHUNK_CHARACTERS = 4_000_000
+CHUNK_CHARACTERS = 2_500_000
 
 ALIGNED_COLUMNS = (
     "chunk string, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups string, "
@@ -44,12 +44,6 @@ class Rows(NamedTuple):
     columns: np.ndarray
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """starts[0], starts[0] + 1, ... for lengths[0] values, then the same for each further start."""
-    ends = np.cumsum(lengths)
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-
-
 def product_sizes(a: Rows, b: Rows) -> np.ndarray:
     """Entries that each row of the product ``a`` times ``b`` is summed from."""
     sizes = np.concatenate([[0], np.cumsum(np.diff(b.starts)[a.columns])])
@@ -125,9 +119,7 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes) -> None:
         self.encoders = library_encoder(definition, special=False), sentencepiece_encoder(model)
-        codec = codec_of(definition)
-        spelled = [codec.buffer[o : o + n].tobytes() for o, n in zip(codec.offsets.tolist(), codec.token_lengths, strict=True)]
-        self.bytes = TokenBytes(spelled), TokenBytes(self.encoders[1].token_bytes())
+        self.bytes = tuple(TokenBytes(encoder.token_bytes) for encoder in self.encoders)
         # Every id as text with each sign that can follow it in a list of groups.
         signs = [[f"{i}{sign}" for i in range(len(b.lengths))] for b, s in zip(self.bytes, (",|", ",;"), strict=True) for sign in s]
         self.signed = np.array([text for texts in signs for text in texts], object)
@@ -139,8 +131,7 @@ class Aligner:
         there = np.array([len(r) for r in raw])
         sides, right = [], there > 0
         for encoder, table, texts_ in zip(self.encoders, self.bytes, ([" " + t if t else "" for t in texts], texts), strict=True):
-            packed = [ids if t else b"" for ids, t in zip(encoder.encode(texts_), texts, strict=True)]
-            ids, sizes = np.frombuffer(b"".join(packed), "<u4").astype(np.int64), np.array([len(p) // 4 for p in packed])
+            ids, sizes = encoder.encode_step(texts_)
             sums = np.concatenate([[0], np.cumsum(table.lengths[ids])])
             ends = np.cumsum(sizes)
             right &= sums[ends] - sums[ends - sizes] == there
@@ -153,7 +144,7 @@ class Aligner:
                 ends = np.cumsum(there[right])
                 bad = np.flatnonzero(right)[np.unique(np.searchsorted(ends, wrong, "right"))]
                 right[bad] = False
-        return [(ids[np.repeat(right, sizes)], np.where(right, sizes, 0)) for ids, sizes in sides]
+        return [(ids[np.repeat(right, sizes)].astype(np.int64), np.where(right, sizes, 0)) for ids, sizes in sides]
 
     def align(self, texts: list[str | None]) -> pd.DataFrame:
         """One row per text, in the columns of :func:`align_documents` but for chunk and doc_id."""

@@ -1,78 +1,126 @@
-"""Token ids by the tokenizers and sentencepiece libraries, which see each distinct word only once.
+"""Token ids of many texts by the tokenizers and sentencepiece libraries.
 
-Where a vocabulary has no token that reaches across the start of a word, texts
-fall into pieces there. Pieces that are new to the process go through the library
-in batches, and repeated ones come from a bounded table. Tokenizers without that
-property get every text whole.
+Where no token of a vocabulary reaches across the start of a word, texts fall into
+pieces there. A step of texts is cut into pieces, the library sees each distinct
+piece once, and the texts' ids are gathered from the pieces' ids. Texts that can't
+be cut safely reach the library whole.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
-# Pieces whose ids one process keeps, and characters that are cut into pieces at a time.
-KEPT_PIECES = 500_000
-STEP_CHARACTERS = 2_000_000
+from tickscope.llm.bpe import _byte_letters
+
+# Characters of the texts that are cut and gathered in one step.
+STEP_CHARACTERS = 6_000_000
+# Pieces that are joined to one text for the library.
+JOINED_PIECES = 1000
+# Signs that Unicode keeps free for a program's own use: a space inside a piece, the start of a text, a whole text.
+INNER_SPACE, START, WHOLE = "﷐", "﷑", "﷒"
+OWN_SIGNS = re.compile(f"[{INNER_SPACE}{START}{WHOLE}]").search
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """starts[0], starts[0] + 1, ... for lengths[0] values, then the same for each further start."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece; subclasses say how to cut them and how to encode.
+    """Encodes texts by their distinct pieces; subclasses say where texts can be cut and call the library."""
 
-    ``cut`` gives a text's pieces without the space before each later one, or None
-    for a text that has to stay whole.
-    """
+    token_lengths: np.ndarray  # bytes of each token
+    behind_space = " "  # what a piece behind a space begins with
+    alone = f"[{INNER_SPACE}{START}{WHOLE}]"  # signs of pieces that can't be joined
 
-    def __init__(self) -> None:
-        self.first: dict[str, bytes] = {}  # pieces at the start of a text
-        self.later: dict[str, bytes] = {}  # pieces behind a space
+    def can_cut(self, text: str) -> bool:
+        """Whether the text may be cut into pieces at all."""
+        raise NotImplementedError
 
-    def cut(self, text: str) -> list[str] | None:
+    def mark_inner(self, text: str) -> str:
+        """The text with every space at which it must not be cut turned into INNER_SPACE."""
         raise NotImplementedError
 
-    def encode_whole(self, texts: list[str]) -> list[bytes]:
+    def library(self, texts: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
-    def encode_later(self, pieces: list[str]) -> list[bytes]:
-        return self.encode_whole([" " + piece for piece in pieces])
-
-    def _step(self, texts: list[str]) -> list[bytes]:
-        pieces = list(map(self.cut, texts))
-        cut = [p for p in pieces if p is not None]
-        new = list({p[0] for p in cut}.difference(self.first))
-        self.first.update(zip(new, self.encode_whole(new), strict=True))
-        new = list(set(chain.from_iterable(p[1:] for p in cut)).difference(self.later))
-        self.later.update(zip(new, self.encode_later(new), strict=True))
-        rest = iter(self.encode_whole([t for t, p in zip(texts, pieces, strict=True) if p is None]))
-        ids = [next(rest) if p is None else self.first[p[0]] + b"".join(map(self.later.__getitem__, p[1:])) for p in pieces]
-        if len(self.first) + len(self.later) > KEPT_PIECES:
-            self.first.clear()
-            self.later.clear()
-        return ids
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; none for null."""
-        step, size = [], 0
+    def _ids_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = self.library(texts)
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes
+
+    def _ids_of_later(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces behind a space. The library gets many in one text; bytes tell whose tokens are whose."""
+        cuts = np.append(np.arange(0, len(pieces), JOINED_PIECES), len(pieces)).astype(np.int32)
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces.cast(pa.string())), " ").to_pylist()
+        ids, _ = self._ids_of([self.behind_space + text for text in texts])
+        ends, borders = np.cumsum(self.token_lengths[ids]), np.cumsum(pc.binary_length(pieces).to_numpy() + 1)
+        last = np.searchsorted(ends, borders)
+        if len(pieces) and (last[-1] != len(ids) - 1 or (ends[last] != borders).any()):
+            raise ValueError("the tokenizer does not keep the bytes of its texts")
+        return ids, np.diff(last, prepend=-1)
+
+    def encode_step(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and the number of ids of each."""
+        whole, marked = [], []
+        for text in texts:
+            if OWN_SIGNS(text) or not self.can_cut(text):
+                marked.append(f"{WHOLE}{len(whole)}")
+                whole.append(text)
+            else:
+                marked.append(START + self.mark_inner(text))
+        lists = pc.split_pattern(pa.array(marked, pa.large_string()), " ")
+        coded = lists.flatten().dictionary_encode()
+        pieces, codes = coded.dictionary, coded.indices.to_numpy()
+
+        # Distinct pieces by kind: those behind a space, and those that the library has to see alone.
+        is_alone = pc.match_substring_regex(pieces, self.alone).to_numpy(zero_copy_only=False)
+        alone = []
+        for piece in pieces.filter(pa.array(is_alone)).to_pylist():
+            if piece[0] == WHOLE:
+                alone.append(whole[int(piece[1:])])
+            else:
+                alone.append((piece[1:] if piece[0] == START else self.behind_space + piece).replace(INNER_SPACE, " "))
+        ids_alone, sizes_alone = self._ids_of(alone)
+        ids_later, sizes_later = self._ids_of_later(pieces.filter(pa.array(~is_alone)))
+
+        sizes, starts = np.zeros((2, len(pieces)), np.int64)
+        sizes[is_alone], sizes[~is_alone] = sizes_alone, sizes_later
+        starts[is_alone], starts[~is_alone] = np.cumsum(sizes_alone) - sizes_alone, np.cumsum(sizes_later) - sizes_later + len(ids_alone)
+        in_text = sizes[codes]
+        ids = np.concatenate([ids_alone, ids_later])[ranges(starts[codes], in_text)]
+        return ids, np.diff(np.concatenate([[0], np.cumsum(in_text)])[lists.offsets.to_numpy()])
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """In steps: the place of the step's first text, the ids of all its texts, and the number of ids of each.
+
+        A null text counts as empty.
+        """
+        step, size, first = [], 0, 0
         for text in texts:
             step.append(text or "")
             size += len(step[-1])
             if size >= STEP_CHARACTERS:
-                yield from self._step(step)
-                step, size = [], 0
-        yield from self._step(step)
+                yield first, *self.encode_step(step)
+                step, size, first = [], 0, first + len(step)
+        if step:
+            yield first, *self.encode_step(step)
 
 
-# A space that starts a word in a byte-level vocabulary, and one that does not.
-WORD_SPACE = re.compile(r" (?=\S)")
-LOOSE_SPACE = re.compile(r" (?:\s|$)").search
+# A space in a byte-level vocabulary that doesn't start a word.
+LOOSE_SPACE = re.compile(r" (?!\S)")
 
 
 class LibraryEncoder(PieceEncoder):
@@ -82,60 +130,64 @@ class LibraryEncoder(PieceEncoder):
     """
 
     def __init__(self, definition: str, special: bool = True) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = not special
         settings = json.loads(definition)
         split = settings.get("pre_tokenizer") or {}
-        self.in_pieces = settings.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-        names = [t["content"] for t in settings.get("added_tokens", []) if special or not t["special"]]
-        self.names = re.compile("|".join(map(re.escape, names)) or r"(?!)").search
+        self.in_words = settings.get("normalizer") is None and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        added = settings.get("added_tokens", [])
+        self.names = re.compile("|".join(re.escape(t["content"]) for t in added if special or not t["special"]) or r"(?!)").search
+        self.token_bytes = [b""] * self.tokenizer.get_vocab_size()
+        if self.in_words:
+            letters = _byte_letters()
+            for token, i in settings["model"]["vocab"].items():
+                self.token_bytes[i] = bytes(letters[c] for c in token) if all(c in letters for c in token) else token.encode()
+        self.token_lengths = np.fromiter(map(len, self.token_bytes), np.int64)
+
+    def can_cut(self, text: str) -> bool:
+        return self.in_words and not self.names(text)
 
-    def cut(self, text: str) -> list[str] | None:
-        if not self.in_pieces or self.names(text):
-            return None
-        return WORD_SPACE.split(text) if LOOSE_SPACE(text) else text.split(" ")
+    def mark_inner(self, text: str) -> str:
+        return LOOSE_SPACE.sub(INNER_SPACE, text)
 
-    def encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def library(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 # The letter that stands for a space in sentencepiece vocabularies.
 SPACE_LETTER = "▁"
-LONE_SPACE = re.compile(rf"(?<=[^ {SPACE_LETTER}]) (?=[^ {SPACE_LETTER}])")
+TOUCHING_SPACE = re.compile(rf"(?<![^ {SPACE_LETTER}]) | (?![^ {SPACE_LETTER}])")
 
 
 class SentencePieceEncoder(PieceEncoder):
     """Encodes exactly as ``SentencePieceProcessor.encode(text)`` does."""
 
+    behind_space = ""  # the library itself puts a space before every text
+    alone = f"[{INNER_SPACE}{START}{WHOLE}{SPACE_LETTER}]"
+
     def __init__(self, model: bytes) -> None:
-        super().__init__()
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.processor = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         settings = ModelProto.FromString(model)
-        normal = settings.normalizer_spec
-        plain = normal.name == "identity" and normal.add_dummy_prefix and not normal.remove_extra_whitespaces and not settings.trainer_spec.treat_whitespace_as_suffix
+        normal, trained = settings.normalizer_spec, settings.trainer_spec
+        plain = normal.name == "identity" and normal.add_dummy_prefix and not normal.remove_extra_whitespaces and not trained.treat_whitespace_as_suffix
         # Cutting is safe for merges of neighbours, if no piece holds a space behind another letter.
-        merges = settings.trainer_spec.model_type == settings.trainer_spec.BPE
-        self.in_pieces = plain and merges and not any(SPACE_LETTER in p.piece.lstrip(SPACE_LETTER) for p in settings.pieces)
-
-    def cut(self, text: str) -> list[str] | None:
-        if not self.in_pieces:
-            return None
-        loose = "  " in text or SPACE_LETTER in text or text[:1] == " " or text[-1:] == " "
-        return LONE_SPACE.split(text) if loose else text.split(" ")
+        one_way = not any(SPACE_LETTER in p.piece.lstrip(SPACE_LETTER) for p in settings.pieces)
+        self.in_words = plain and one_way and trained.model_type == trained.BPE and trained.byte_fallback
+        pieces = map(sp.id_to_piece, range(sp.get_piece_size()))
+        self.token_bytes = [bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace(SPACE_LETTER, " ").encode() for i, p in enumerate(pieces)]
+        self.token_lengths = np.fromiter(map(len, self.token_bytes), np.int64)
 
-    def encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.processor.encode(texts, num_threads=1)]
+    def can_cut(self, text: str) -> bool:
+        return self.in_words
 
-    encode_later = encode_whole  # the library itself puts a space before every text
+    def mark_inner(self, text: str) -> str:
+        loose = "  " in text or SPACE_LETTER in text or text[:1] == " " or text[-1:] == " "
+        return TOUCHING_SPACE.sub(INNER_SPACE, text) if loose else text
 
-    def token_bytes(self) -> list[bytes]:
-        """The bytes that each id stands for."""
-        sp = self.processor
-        pieces = map(sp.id_to_piece, range(sp.get_piece_size()))
-        return [bytes([int(p[3:-1], 16)]) if sp.is_byte(i) else p.replace(SPACE_LETTER, " ").encode() for i, p in enumerate(pieces)]
+    def library(self, texts: list[str]) -> list[list[int]]:
+        return self.processor.encode(texts, num_threads=1)
 
 
 @lru_cache(maxsize=2)

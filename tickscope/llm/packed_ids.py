@@ -114,23 +114,23 @@ class PackedFile:
         self.waiting, self.n_waiting, self.n_ids, self.n_words = [], 0, 0, 0
         self.blocks, self.lengths, self.documents = [], [], []
 
-    def add(self, doc_id: int | None, ids: bytes) -> None:
-        n = len(ids) // 4
+    def add(self, documents: list[int | None], sizes: np.ndarray, ids: np.ndarray) -> None:
+        """Adds documents by their ids, with how many of the token ids belong to each."""
         self.waiting.append(ids)
-        self.n_waiting += n
-        self.n_ids += n
-        self.lengths.append(n)
-        self.documents.append(doc_id)
+        self.n_waiting += len(ids)
+        self.n_ids += len(ids)
+        self.lengths.append(sizes)
+        self.documents += documents
         if self.n_waiting >= STEP_BLOCKS * BLOCK_VALUES:
             self._flush(self.n_waiting // BLOCK_VALUES * BLOCK_VALUES)
 
     def _flush(self, n: int) -> None:
-        ids = np.frombuffer(b"".join(self.waiting), "<u4")
+        ids = np.concatenate([np.zeros(0, np.uint32), *self.waiting])
         for at in range(0, n, STEP_BLOCKS * BLOCK_VALUES):
             words, blocks = pack(ids[at : min(at + STEP_BLOCKS * BLOCK_VALUES, n)])
             self.blocks.append(blocks)
             self.n_words += self._write(words)
-        self.waiting, self.n_waiting = [ids[n:].tobytes()], len(ids) - n
+        self.waiting, self.n_waiting = [ids[n:].copy()], len(ids) - n
 
     def _write(self, words: np.ndarray) -> int:
         self.file.write(words.astype("<u8").tobytes())
@@ -141,7 +141,7 @@ class PackedFile:
         self._flush(self.n_waiting)
         unnamed = sum(d is None for d in self.documents)  # sorted, so these come first
         named = np.array(self.documents[unnamed:], np.int64).view(np.uint64)
-        index = [np.concatenate([np.zeros(0, np.int64), *self.blocks]), self.lengths, named]
+        index = [*(np.concatenate([np.zeros(0, np.int64), *part]) for part in (self.blocks, self.lengths)), named]
         parts = [self._write(pack(part)[0]) for part in index]
         self._write(np.array([unnamed, self.n_words, *parts, MAGIC], np.uint64))
         self.file.close()
@@ -184,15 +184,15 @@ def write_tokens(spark: SparkSession, documents: DataFrame, tokenizer_path: str,
     and only finished ones are named in the folder's list of files.
     """
     definition = spark.sparkContext.broadcast(read_definition(spark, tokenizer_path))  # a few megabytes
-    files, end = f"{qualified(spark, folder)}/files", end_id.to_bytes(4, "little")
+    files = f"{qualified(spark, folder)}/files"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, file, written = library_encoder(definition.value), None, []
         for batch in batches:
-            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            for doc_id, packed in zip(ids, encoder.encode(batch["text"].tolist()), strict=True):
+            documents = [None if pd.isna(i) else int(i) for i in batch["doc_id"].astype(object)]
+            for first, ids, sizes in encoder.encode(text if isinstance(text, str) else None for text in batch["text"]):
                 file = file or PackedFile(f"{files}/{uuid.uuid4().hex}.ids")
-                file.add(None if doc_id is None else int(doc_id), packed + end)
+                file.add(documents[first : first + len(sizes)], sizes + 1, np.insert(ids, np.cumsum(sizes), end_id))
                 if file.n_ids >= FILE_IDS:
                     written.append(file.close())
                     file = None

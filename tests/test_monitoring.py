@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickscope.functions.times import parse_trade_time
 from tickscope.operators.ingest import decode_frames
 from tickscope.operators.scoring import exact_quantile
-from tickscope.plans import monitoring_queries, stream_queries
+from tickscope.plans import landing_job, monitoring_queries
 from tickscope.plans.cleaning_job import clean_trades
 from tickscope.plans.raw_zone_queries import infer_raw_schema
 from tickscope.sources.tables import read_table
@@ -95,7 +95,7 @@ def test_landing_resumes_twice_and_ignores_dead_attempts(spark, scratch):
 
     def resume(end):
         records = spark.createDataFrame([("t", 0, i, b"x%d" % i) for i in range(end)], schema)
-        return stream_queries.run_landing_from_commits(spark, records, offsets, raw, commits, "g", "t").count()
+        return landing_job.run_landing_from_commits(spark, records, offsets, raw, commits, "g", "t").count()
 
     assert resume(10) == 10
     offsets = spark.read.parquet(commits)

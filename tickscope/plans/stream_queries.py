@@ -7,13 +7,12 @@ same job again on the same checkpoint picks up only new input.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickscope.config import table_path, work_dir
 from tickscope.operators.model import AnomalyModel
+from tickscope.plans.landing_job import committed_positions, run_landing_from_commits
 from tickscope.plans.model_queries import save_fixed_centre_model
 from tickscope.sources.tables import read_table
 from tickscope.streaming import jobs
@@ -79,46 +78,6 @@ def live_anomaly_alerts(spark: SparkSession, sf_dir: str, every: str | None = No
     return spark.read.parquet(alerts).drop("batch")
 
 
-def committed_positions(offsets: DataFrame, group: str, topic: str) -> DataFrame:
-    """Each partition's position: the offset of the group's latest commit."""
-    latest = F.max_by("committed_offset", F.struct("committed_at", "committed_offset"))
-    return (
-        offsets.where((F.col("group_id") == group) & (F.col("topic") == topic))
-        .groupBy("partition")
-        .agg(latest.alias("position"))
-    )
-
-
-def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Records at or after their partition's position; uncommitted partitions
-    start at the latest offset, so none of their existing records qualify.
-    """
-    joined = records.join(positions, "partition")
-    return joined.where(F.col("offset") >= F.col("position")).drop("position")
-
-
-def run_landing_from_commits(spark: SparkSession, records: DataFrame, offsets: DataFrame,
-                             raw_prefix: str, commits_path: str, group: str = "raw-landing",
-                             topic: str = "ticker-trades") -> DataFrame:
-    """Land records from the group's committed positions, then commit.
-
-    New positions (one past the highest landed offset per partition) are
-    appended to ``commits_path`` only after the raw objects are written. Each
-    run lands into a folder of its own; the result is what this run landed.
-    """
-    pending = records_from_positions(records.where(F.col("topic") == topic),
-                                     committed_positions(offsets, group, topic))
-    run = f"resume-{uuid.uuid4().hex}"
-    jobs.land_batch(pending, raw_prefix, run)
-    landed = jobs.read_landing_index(spark, raw_prefix, run)
-    commits = landed.groupBy("partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
-        F.lit(group).alias("group_id"), F.lit(topic).alias("topic"), "partition",
-        "committed_offset", F.current_timestamp().alias("committed_at"), F.lit("tickscope").alias("metadata"),
-    )
-    commits.write.mode("append").parquet(commits_path)
-    return landed
-
-
 def landing_restart_from_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Resume landing from the raw-landing group's committed positions."""
     return run_landing_from_commits(

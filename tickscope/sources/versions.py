@@ -15,6 +15,14 @@ from pyspark.sql import SparkSession
 MARKERS = "_versions"
 
 
+def child_names(spark: SparkSession, location: str) -> list[str]:
+    """Sorted names of the files and folders in a folder, without hidden ones; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in store.listStatus(folder)] if store.exists(folder) else []
+    return sorted(name for name in names if name[:1] not in "_.")
+
+
 def _markers(spark: SparkSession, location: str):
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{MARKERS}")
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -2,10 +2,16 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickscope.plans.serving_job import infer_columns, run_warehouse_load, stage_listing
 from tickscope.plans.serving_queries import run_serving_refresh
+from tickscope.sources.staged_files import wider_number
 from tickscope.sources.versions import current_version
 
 COLUMNS = [("trade_key", "bigint"), ("symbol", "string"), ("anomaly_score", "double"), ("cluster", "int")]
@@ -64,6 +70,49 @@ def test_bad_files_are_skipped_and_reported(spark, scratch):
     assert sum(r.rows_loaded for r in report) == spark.table("t_bad").count() == 30
 
 
+def test_a_file_damaged_in_the_middle_adds_no_rows(spark, scratch):
+    stage = os.path.join(scratch, "stage")
+    _rows(spark, 0, 10).write.parquet(f"{stage}/good")
+    os.makedirs(f"{stage}/damaged")
+    table = pa.table({"trade_key": np.arange(50_000), "anomaly_score": np.random.default_rng(1).random(50_000)})
+    path = f"{stage}/damaged/part.parquet"
+    pq.write_table(table, path, row_group_size=10_000)
+    place = pq.read_metadata(path).row_group(3).column(1).data_page_offset
+    with open(path, "r+b") as file:  # deliberate damage in the fourth of five row groups
+        file.seek(place)
+        file.write(b"\xff" * 2000)
+    report = run_warehouse_load(spark, stage, "t_damaged", os.path.join(scratch, "t"), COLUMNS).collect()
+    status = {r.path.split("/")[-2]: (r.status, r.rows_loaded) for r in report}
+    assert status["damaged"] == ("skipped", 0) and {v for k, v in status.items() if k == "good"} <= {("loaded", 10), ("loaded", 5), ("loaded", 3), ("loaded", 2)}
+    assert spark.table("t_damaged").count() == sum(r.rows_loaded for r in report) == 10
+
+
+def test_files_of_other_shapes_widen_the_table_or_are_set_aside(spark, scratch):
+    stage = os.path.join(scratch, "stage")
+    _rows(spark, 0, 5).write.parquet(f"{stage}/plain")
+    _rows(spark, 5, 5).withColumn("cluster", F.col("cluster") + F.lit(2**40)).write.parquet(f"{stage}/wide")
+    _rows(spark, 10, 5).withColumnRenamed("symbol", "SYMBOL").withColumn("note", F.lit("x")).write.parquet(f"{stage}/more")
+    # Made-up text where other files hold numbers.
+    _rows(spark, 15, 5).withColumns({"anomaly_score": F.lit("n/a"), "unseen": F.lit(1)}).write.parquet(f"{stage}/text")
+    for _ in range(2):
+        report = run_warehouse_load(spark, stage, "t_mixed", os.path.join(scratch, "t")).collect()
+    assert {r.reason for r in report if "/text/" in r.path} == {"type of column anomaly_score"}
+    assert all(r.status == "loaded" for r in report if "/text/" not in r.path)
+    table = spark.table("t_mixed")
+    assert sorted((c.lower(), t) for c, t in table.dtypes) == [("anomaly_score", "double"), ("cluster", "bigint"), ("note", "string"), ("symbol", "string"), ("trade_key", "bigint")]
+    rows = {r.trade_key: r for r in table.collect()}
+    assert sorted(rows) == list(range(15)) and rows[7].cluster == 2 + 2**40 and rows[3].note is None and rows[12].note == "x"
+
+
+@pytest.mark.parametrize(("a", "b", "wider"), [
+    ("int", "bigint", "bigint"), ("float", "int", "double"), ("bigint", "double", None), ("decimal(5,2)", "int", "decimal(12,2)"),
+    ("decimal(10,0)", "decimal(4,3)", "decimal(13,3)"), ("decimal(38,0)", "decimal(38,9)", None), ("smallint", "tinyint", "smallint")])
+def test_wider_numbers_hold_all_values(a, b, wider):
+    a, b = (StructType.fromDDL(f"x {t}")["x"].dataType for t in (a, b))
+    found = wider_number(a, b), wider_number(b, a)
+    assert [t and t.simpleString() for t in found] == [wider, wider]
+
+
 def test_refresh_replaces_everything_on_the_second_run(spark, odd_dir, scratch):
     raw = spark.read.parquet(f"{odd_dir}/raw_zone_lines.parquet")
     raw.where("line_no % 2 = 0").write.parquet(f"{scratch}/fewer")

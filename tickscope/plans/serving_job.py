@@ -8,22 +8,19 @@ be read or converted are skipped and reported, never silently dropped.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tickscope.config import work_dir
 from tickscope.plans.staging import materialize
+from tickscope.sources.staged_files import common_shape, read_footers
 from tickscope.sources.versions import new_version
 
 STAGED_FILE = "_staged_file"
-# A Parquet file without rows holds little more than its schema.
-EMPTY_FILE_BYTES = 16 * 1024 * 1024
 
 
 def _ddl(columns: Sequence[tuple[str, str]]) -> str:
@@ -79,48 +76,58 @@ def stage_listing(spark: SparkSession, stage: str) -> DataFrame:
     return listed.union(empty.select(_plain_path(F.col("path")), "size", F.timestamp_seconds("seconds")))
 
 
-def infer_columns(spark: SparkSession, stage: str) -> list[tuple[str, str]]:
-    """Table columns with their types, taken from all readable staged files together."""
-    reader = spark.read.option("recursiveFileLookup", True).option("ignoreCorruptFiles", True).option("mergeSchema", True)
-    return [(f.name, f.dataType.simpleString()) for f in reader.parquet(stage).schema.fields]
+def stage_footers(spark: SparkSession, stage: str) -> DataFrame:
+    """Every data file of the stage with its rows and its shape, as its footer tells: path, rows, shape."""
+    return materialize(spark, read_footers(stage_listing(spark, stage)), "stage-footers")
+
 
+def fitted_columns(footers: DataFrame) -> tuple[list[tuple[str, str]], dict[str, str]]:
+    """Columns of a table that takes all staged files but those that clash, and the clashing column by shape."""
+    shapes = footers.where("shape IS NOT NULL").groupBy("shape").count().collect()  # one row per distinct schema
+    table, clashes = common_shape([tuple(r) for r in shapes])
+    return [(f.name, f.dataType.simpleString()) for f in table.fields], clashes
 
-@F.pandas_udf(BooleanType())
-def _holds_no_rows(contents: pd.Series) -> pd.Series:
-    """Whether each content is a whole Parquet file that has no rows."""
-    import pyarrow as pa
-    import pyarrow.parquet as pq
 
-    def check(content: bytes) -> bool:
-        try:
-            return pq.read_metadata(io.BytesIO(content)).num_rows == 0
-        except (pa.ArrowException, OSError):
-            return False
+def infer_columns(spark: SparkSession, stage: str) -> list[tuple[str, str]]:
+    """Table columns with their types, taken from all readable staged files that fit together."""
+    return fitted_columns(stage_footers(spark, stage))[0]
 
-    return contents.map(check).astype(bool)
 
+def load_files(spark: SparkSession, stage: str, columns: Sequence[tuple[str, str]], location: str,
+               footers: DataFrame | None = None, clashes: dict[str, str] | None = None) -> tuple[str, DataFrame]:
+    """Write the staged rows below the new folder ``location``; return where they are and a report on each file.
 
-def load_files(spark: SparkSession, stage: str, columns: Sequence[tuple[str, str]], location: str) -> DataFrame:
-    """Write the staged rows to the new folder ``location`` and report on each file: path, status, rows_loaded.
+    The report holds path, status, rows_loaded and reason, why a file was skipped.
 
     A column that a file lacks is NULL in its rows, and columns that the table
-    lacks are left out. Of a file damaged further in, the rows before the damage
-    are loaded.
+    lacks are left out. A file counts as loaded only if as many rows were read as
+    its footer names; of a file damaged anywhere no row is kept. ``clashes`` names
+    shapes that are set aside, with the column that is the reason.
     """
+    footers = stage_footers(spark, stage) if footers is None else footers
+    reason = F.when(F.col("shape").isNull(), "not a whole Parquet file")
+    for shape, column in (clashes or {}).items():
+        reason = reason.when(F.col("shape") == shape, f"type of column {column}")
+    footers = footers.select("path", "rows", reason.alias("reason"))
+
     reader = spark.read.schema(StructType.fromDDL(_ddl(columns))).option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
     # The reader writes special characters of a file's name as in a URL.
     name = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    reader.parquet(stage).select("*", _plain_path(name).alias(STAGED_FILE)).write.parquet(location)
-    loaded = spark.read.parquet(location).groupBy(F.col(STAGED_FILE).alias("path")).agg(F.count("*").alias("rows"))
-    report = materialize(spark, stage_listing(spark, stage).select("path").join(loaded, "path", "left"), "loaded-files")
-    # A file that gave no rows was read all the same if it has none.
-    small = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(stage).where(F.col("length") <= EMPTY_FILE_BYTES)
-    small = small.select(_plain_path(F.col("path")).alias("path"), "content").join(report.where("rows IS NULL"), "path", "left_semi")
-    empty = small.where(_holds_no_rows("content")).select("path", F.lit(True).alias("empty"))
-    read = F.col("rows").isNotNull() | F.col("empty").isNotNull()
-    report = report.join(empty, "path", "left").select(
-        "path", F.when(read, "loaded").otherwise("skipped").alias("status"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows_loaded"))
-    return materialize(spark, report, "load-report")
+    rows = reader.parquet(stage).select("*", _plain_path(name).alias(STAGED_FILE))
+    data = f"{location}/read"
+    rows.write.parquet(data)
+    read = spark.read.parquet(data).groupBy(F.col(STAGED_FILE).alias("path")).agg(F.count("*").alias("read"))
+    report = footers.join(read, "path", "left").withColumn("read", F.coalesce("read", F.lit(0)))
+    found = F.coalesce("reason", F.when(F.col("read") != F.col("rows"), "rows that can't be read or converted"))
+    report = materialize(spark, report.withColumn("reason", found), "load-report")
+
+    partly_read = report.where("reason IS NOT NULL AND read > 0").select(F.col("path").alias(STAGED_FILE))
+    if not partly_read.isEmpty():
+        spark.read.parquet(data).join(partly_read, STAGED_FILE, "left_anti").write.parquet(f"{location}/whole")
+        data = f"{location}/whole"
+    loaded = F.col("reason").isNull()
+    return data, report.select(
+        "path", F.when(loaded, "loaded").otherwise("skipped").alias("status"), F.when(loaded, F.col("read")).otherwise(0).alias("rows_loaded"), "reason")
 
 
 def run_warehouse_load(spark: SparkSession, stage: str, table: str, table_location: str,
@@ -131,16 +138,18 @@ def run_warehouse_load(spark: SparkSession, stage: str, table: str, table_locati
     moves there once the load is complete. An existing table of that name that
     is no view makes the load fail, as replacing it would delete data.
     """
+    footers, clashes = stage_footers(spark, stage), {}
     if columns is None:
-        columns = infer_columns(spark, stage)
+        columns, clashes = fitted_columns(footers)
     register_stage(spark, f"{table}_stage", stage, columns=columns)
     version = new_version(table_location)
-    report = load_files(spark, stage, columns, version)
+    data, report = load_files(spark, stage, columns, version, footers, clashes)
     names = ", ".join(f"`{name}`" for name, _ in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT {names} FROM parquet.`{version}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT {names} FROM parquet.`{data}`")
     listing = work_dir(spark, "stage-listing")
     stage_listing(spark, stage).join(report, "path", "left").write.parquet(listing)
-    skipped = report.where(F.col("status") == "skipped").count()
-    print(f"skipped staged files: {skipped}; every staged file with its status is listed in {listing}")
+    skipped = report.where(F.col("status") == "skipped")
+    print(f"skipped staged files: {skipped.count()}; every staged file with its status is listed in {listing}")
+    skipped.show(truncate=False)
     spark.table(table).limit(preview_rows).show(preview_rows, truncate=False)
     return report

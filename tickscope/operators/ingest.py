@@ -24,18 +24,20 @@ from tickscope.operators.cleaning import type_trade_text
 DROP_RULES = ("malformed", "not_ticker", "product", "missing", "number")
 
 
-def decode_frames(frames: DataFrame, keep: Sequence[str] = ("frame_id",), value_col: str = "value") -> DataFrame:
-    """Each frame's six ticker fields as text, plus ``is_object``.
+def decode_frames(frames: DataFrame, keep: Sequence[str] = ("frame_id",), value_col: str = "value",
+                  extra_fields: Sequence[str] = ()) -> DataFrame:
+    """Each frame's six ticker fields and ``extra_fields`` as text, plus ``is_object``.
 
     Fields are NULL when the frame is not a JSON object; the caller decides
     whether to skip such frames.
     """
-    parsed = with_parsed_object(frames, value_col, FRAME_FIELDS, keep, "_f")
+    fields = (*FRAME_FIELDS, *extra_fields)
+    parsed = with_parsed_object(frames, value_col, fields, keep, "_f")
     f = F.col("_f")
     return parsed.select(
         *keep,
         is_object(f).alias("is_object"),
-        *[F.when(is_object(f), f[name]).alias(name) for name in FRAME_FIELDS],
+        *[F.when(is_object(f), f[name]).alias(name) for name in fields],
     )
 
 

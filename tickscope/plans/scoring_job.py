@@ -50,9 +50,12 @@ def check_width(index: CategoryIndex, centres: Sequence[Sequence[float]]) -> Non
 
 def score_features(features: DataFrame, index: CategoryIndex, centres: Sequence[Sequence[float]],
                    p: float = DEFAULT_QUANTILE, relative_error: float = 0.0) -> ScoredTrades:
-    """Assign, score, compute the threshold over all rows, and flag."""
+    """Assign, score, compute the threshold over all rows, and flag.
+
+    Scores are written once; the threshold's passes and whatever reads the result use them.
+    """
     check_width(index, centres)
-    scored = assign_and_score(features, feature_columns(index), centres)
+    scored = materialize(features.sparkSession, assign_and_score(features, feature_columns(index), centres), "scores")
     rows, threshold = score_threshold(scored, p, relative_error)
     return ScoredTrades(flag(scored, threshold), index, tuple(map(tuple, centres)), threshold, rows)
 

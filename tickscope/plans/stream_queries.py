@@ -16,7 +16,7 @@ from tickscope.plans.landing_job import committed_positions, run_landing_from_co
 from tickscope.plans.model_queries import save_fixed_centre_model
 from tickscope.sources.tables import read_table
 from tickscope.streaming import jobs
-from tickscope.streaming.sources import frame_stream, raw_line_stream, topic_stream
+from tickscope.streaming.sources import frame_stream, published_stream, raw_line_stream, topic_stream
 
 
 def feed_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,6 +27,14 @@ def feed_ingest_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.read_published_trades(spark, topic_dir)
 
 
+def live_trades_once(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry the feed through the topic into the raw zone, with each exchange trade once."""
+    topic, raw_prefix = work_dir(spark, "topic"), work_dir(spark, "raw-zone")
+    jobs.publish_trades_once(frame_stream(spark, table_path(sf_dir, "feed_frames")), topic, work_dir(spark, "publish-checkpoint"))
+    jobs.land_trades_once(published_stream(spark, topic), raw_prefix, work_dir(spark, "landing-checkpoint"))
+    return jobs.read_landed_trades(spark, raw_prefix)
+
+
 def topic_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the topic from the earliest offset into NDJSON raw objects."""
     raw_prefix = work_dir(spark, "raw-zone")

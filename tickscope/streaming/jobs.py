@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickscope.config import RAW_OBJECT_RECORDS
+from tickscope.config import RAW_OBJECT_RECORDS, TRADE_FIELDS
 from tickscope.functions.times import parse_trade_time
 from tickscope.operators.cleaning import clean_records, type_trade_text
 from tickscope.operators.features import with_time_features
-from tickscope.operators.ingest import encode_trades, ingest_frames, published_trades
+from tickscope.operators.ingest import decode_frames, encode_trades, ingest_frames, normalize_trades, published_trades
 from tickscope.operators.model import AnomalyModel
 from tickscope.operators.reports import anomaly_monitor
 from tickscope.sources.raw_zone import non_blank
@@ -66,14 +67,15 @@ def write_batch_once(df: DataFrame, folder: str, write) -> None:
 
 
 def land_batch(batch: DataFrame, raw_prefix: str, name: str,
-               max_records: int = RAW_OBJECT_RECORDS) -> None:
+               max_records: int = RAW_OBJECT_RECORDS, key: Sequence[str] = ("partition", "offset")) -> None:
     """Write one micro-batch of payloads as NDJSON objects plus a landing index.
 
     Objects go to their own batch folder, so no earlier object is ever
-    replaced, and a replayed batch is written at most once.
+    replaced, and a replayed batch is written at most once. ``key`` names the
+    columns that the index keeps beside each line.
     """
     landed = batch.where(F.col("value").isNotNull()).select(
-        "partition", "offset", F.col("value").cast("string").alias("line")
+        *key, F.col("value").cast("string").alias("line")
     ).persist()
     try:
         folder = f"{raw_prefix.rstrip('/')}/batch={name}"
@@ -169,6 +171,42 @@ def alert_stream(frames: DataFrame, model: AnomalyModel, topic_dir: str, alerts_
     run_stream(frames.writeStream.foreachBatch(publish_and_alert), checkpoint, every)
 
 
+def publish_trades_once(frames: DataFrame, topic_dir: str, checkpoint: str, every: str | None = None) -> None:
+    """Publish each exchange trade with the frame that first delivered it, whenever others bring it again.
+
+    Frames of one product and trade id are one trade; frames without an id stand
+    for themselves. The state keeps one row per trade, so long-running jobs should
+    use the RocksDB state store. When a trade is delivered again, its record may be
+    published again, unchanged; :func:`land_trades_once` leaves such copies out.
+    """
+    numbered = decode_frames(frames, extra_fields=("trade_id",)).withColumn("trade_id", F.nullif("trade_id", F.lit("")))
+    trades = normalize_trades(numbered, ("frame_id", "trade_id"))
+    alone = F.when(F.col("trade_id").isNull(), F.col("frame_id")).alias("alone")
+    first = trades.groupBy("symbol", "trade_id", alone).agg(F.min_by(F.struct("frame_id", *TRADE_FIELDS[1:]), "frame_id").alias("t"))
+    fields = [F.col(f"t.{name}") if name != "symbol" else F.col(name) for name in TRADE_FIELDS]
+    records = first.select(F.col("t.frame_id").cast("string").alias("key"), F.to_json(F.struct(*fields, "trade_id")).alias("value"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(batch, f"{topic_dir.rstrip('/')}/batch={batch_id:012d}", lambda w, path: w.parquet(path))
+
+    run_stream(records.writeStream.outputMode("update").foreachBatch(publish), checkpoint, every)
+
+
+def land_trades_once(records: DataFrame, raw_prefix: str, checkpoint: str, every: str | None = None) -> None:
+    """Land published trades in the raw zone, each record once however often it was published."""
+    writer = records.dropDuplicates(["key"]).writeStream.foreachBatch(
+        lambda df, batch_id: land_batch(df, raw_prefix, f"{batch_id:012d}", key=("key",))
+    )
+    run_stream(writer, checkpoint, every)
+
+
+def read_landed_trades(spark: SparkSession, raw_prefix: str) -> DataFrame:
+    """Landed trades with the frame and the exchange's trade id that they came from."""
+    index = spark.read.parquet(f"{raw_prefix.rstrip('/')}/{LANDING_INDEX_DIR}")
+    payload = F.from_json("line", "trade_id string, symbol string, price double, volume double, side string, timestamp string")
+    return index.select(F.col("key").cast("long").alias("frame_id"), payload.alias("t")).select("frame_id", "t.*")
+
+
 def current_monitor(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The monitor table: the measures of all batches together."""
     trades, anomalies = F.sum("trades"), F.sum("anomalies")

@@ -54,6 +54,11 @@ def topic_stream(spark: SparkSession, source: str, topic: str = "ticker-trades",
     )
 
 
+def published_stream(spark: SparkSession, topic_dir: str, max_files: int | None = None) -> DataFrame:
+    """Records published to a topic folder, as they come in."""
+    return _file_stream(spark, topic_dir, "key string, value string", max_files)
+
+
 def frame_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Received websocket frames replayed from a folder of captured frames."""
     return _file_stream(spark, source, SCHEMAS["feed_frames"], max_files)

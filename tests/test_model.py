@@ -6,10 +6,14 @@ import os
 import numpy as np
 import pytest
 
-from tickscope.operators.features import CategoryIndex, category_index_table, collect_category_index
-from tickscope.operators.model import AnomalyModel, fit_pipeline, load_pipeline, pipeline_parts
+from pyspark.sql import functions as F
+
+from tickscope.operators.features import CategoryIndex, category_index_table, collect_category_index, feature_columns
+from tickscope.operators.model import AnomalyModel, anomaly_pipeline, fit_pipeline, load_pipeline, pipeline_parts, weighted_summary
+from tickscope.operators.scoring import assign_and_score
 from tickscope.plans import model_queries
 from tickscope.plans.cleaning_job import run_cleaning_job
+from tickscope.plans.scoring_job import clean_features
 from tickscope.plans.training_job import run_training_job
 
 
@@ -21,8 +25,6 @@ def test_label_order_by_frequency_then_label(spark):
 
 
 def test_indexer_agrees_with_label_fit(spark, odd_dir):
-    from tickscope.plans.scoring_job import clean_features
-
     feats = clean_features(spark, os.path.join(odd_dir, "raw_zone_lines.parquet"))
     mine = collect_category_index(category_index_table(feats))
     pipeline = fit_pipeline(feats, k=3, seed=1)
@@ -31,6 +33,18 @@ def test_indexer_agrees_with_label_fit(spark, odd_dir):
     assert len(centres) <= 3 and all(len(c) == 11 for c in centres)
 
 
+def test_clusters_of_the_summary_fit_all_trades_as_closely(spark, data_dir):
+    feats = clean_features(spark, os.path.join(data_dir, "sf0.01", "raw_zone_lines.parquet"))
+    summary = weighted_summary(feats)
+    assert summary.agg(F.sum("weight")).first()[0] == feats.count() > summary.count()
+    costs = []
+    for pipeline in (fit_pipeline(feats, k=5, seed=3), anomaly_pipeline(k=5, seed=3).fit(feats)):
+        index, centres = pipeline_parts(pipeline)
+        scored = assign_and_score(feats, feature_columns(index), centres)
+        costs.append(scored.agg(F.sum(F.col("anomaly_score") ** 2)).first()[0])
+    assert costs[0] <= 1.05 * costs[1]
+
+
 @pytest.fixture(scope="module")
 def trained(spark, odd_dir, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("train"))

@@ -2,14 +2,16 @@
 
 import os
 import shutil
+from collections import defaultdict
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tickscope.operators.ingest import ingest_frames
+from tickscope.operators.ingest import decode_topic_payloads, ingest_frames
 from tickscope.plans.cleaning_job import clean_trades
 from tickscope.plans.model_queries import save_fixed_centre_model, score_topic_batch
 from tickscope.operators.model import AnomalyModel
-from tickscope.operators.reports import anomaly_monitor
+from tickscope.plans.training_job import clean_features_of, score_with_model
 from tickscope.sources.tables import read_table
 from tickscope.streaming import jobs
 from tickscope.streaming.sources import frame_stream, raw_line_stream, topic_stream
@@ -103,7 +105,25 @@ def test_stream_scoring_and_monitor_equal_batch(spark, odd_dir, scratch):
     batch = score_topic_batch(records, model)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
-    updates, ckpt2 = os.path.join(scratch, "updates"), os.path.join(scratch, "ckpt2")
-    jobs.monitor_stream(topic_stream(spark, source, max_files=1), model, updates, ckpt2)
-    current = jobs.current_monitor(spark, updates)
-    assert current.agg(F.sum("trades")).first()[0] == batch.count()
+
+
+def test_monitor_stays_a_few_parts_however_many_batches(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED_PARTS", 2)
+    model_path = os.path.join(scratch, "model")
+    model = save_fixed_centre_model(spark, os.path.join(odd_dir, "raw_zone_lines.parquet"), model_path)
+    model = replace(model, threshold=50.0)  # low enough for some trades to be flagged
+    records = read_table(spark, odd_dir, "topic_records")
+    source, updates, ckpt = (os.path.join(scratch, d) for d in ("source", "updates", "ckpt"))
+    records.repartition(7).write.parquet(source)
+    jobs.monitor_stream(topic_stream(spark, source, max_files=1), model, updates, ckpt)
+    assert [p.rpartition("/")[2] for p in jobs.monitor_parts(spark, updates)] == ["level-0-000000000006", "level-1-000000000002", "level-2-000000000000"]
+    assert len(os.listdir(updates)) < 11  # merged parts have been removed
+
+    scored = score_with_model(clean_features_of(decode_topic_payloads(records, ("partition", "offset")), ("partition", "offset")), model)
+    hours = defaultdict(list)
+    for r in scored.select("symbol", F.floor(F.unix_timestamp("ts") / 3600).alias("hour"), "anomaly_prediction", "anomaly_score").collect():
+        hours[r.symbol, r.hour].append((r.anomaly_prediction, r.anomaly_score))
+    expected = {key: (len(rows), sum(f for f, _ in rows), sum(f for f, _ in rows) / len(rows), max(s for _, s in rows)) for key, rows in hours.items()}
+    current = jobs.current_monitor(spark, updates).withColumn("hour", F.floor(F.unix_timestamp("window_start") / 3600)).collect()
+    assert {(r.symbol, r.hour): (r.trades, r.anomalies, r.anomaly_rate, r.max_score) for r in current} == expected
+    assert sum(r.anomalies for r in current) > 0

@@ -16,10 +16,13 @@ from tickscope.operators.ingest import decode_frames, encode_trades, ingest_fram
 from tickscope.operators.model import AnomalyModel
 from tickscope.operators.reports import anomaly_monitor
 from tickscope.sources.raw_zone import non_blank
+from tickscope.sources.versions import child_names
 from tickscope.streaming.runner import run_stream
 
 RECORD_KEY = ("object_key", "line_no")
 LANDING_INDEX_DIR = "_landing_index"
+# Parts of the monitor that are merged into one part of the next level.
+MERGED_PARTS = 10
 
 
 def feed_ingest_stream(frames: DataFrame, topic_dir: str, checkpoint: str,
@@ -128,7 +131,9 @@ def monitor_stream(records: DataFrame, model: AnomalyModel, updates_dir: str, ch
 
     Every micro-batch appends the measures of its own trades, and
     :func:`current_monitor` adds them up. No state is kept between batches, so
-    a trade counts in its bucket however late it comes.
+    a trade counts in its bucket however late it comes. Whenever enough parts of
+    one level are there, they are merged into one part of the next level, so the
+    monitor stays a few parts however many batches there have been.
     """
     from tickscope.operators.ingest import decode_topic_payloads
     from tickscope.plans.training_job import clean_features_of, score_with_model
@@ -136,12 +141,28 @@ def monitor_stream(records: DataFrame, model: AnomalyModel, updates_dir: str, ch
     typed = decode_topic_payloads(records, ("partition", "offset"))
     scored = score_with_model(clean_features_of(typed, ("partition", "offset")), model)
 
+    spark, made = records.sparkSession, set()
+
     def append_measures(df: DataFrame, batch_id: int) -> None:
-        write_batch_once(
-            anomaly_monitor(df, bucket),
-            f"{updates_dir.rstrip('/')}/batch={batch_id:012d}",
-            lambda w, path: w.parquet(path),
-        )
+        part = monitor_part(updates_dir, 0, batch_id)
+        write_batch_once(anomaly_monitor(df, bucket), part, lambda w, path: w.parquet(path))
+        made.add(part)
+        level, done = 0, batch_id + 1
+        while done % MERGED_PARTS == 0:
+            done //= MERGED_PARTS
+            names = set(child_names(spark, updates_dir))
+            parts = [monitor_part(updates_dir, level, n) for n in range((done - 1) * MERGED_PARTS, done * MERGED_PARTS)]
+            there = [p for p in parts if p.rpartition("/")[2] in names]
+            level += 1
+            merged = monitor_part(updates_dir, level, done - 1)
+            write_batch_once(_added_up(spark.read.parquet(*there)).coalesce(1), merged, lambda w, path: w.parquet(path))
+            made.add(merged)
+            # Parts of this run that were merged one round ago have no readers left.
+            for n in range((done - 2) * MERGED_PARTS, (done - 1) * MERGED_PARTS):
+                old = monitor_part(updates_dir, level - 1, n)
+                if old in made:
+                    made.remove(old)
+                    _delete_folder(spark, old)
 
     run_stream(scored.writeStream.foreachBatch(append_measures), checkpoint, every)
 
@@ -207,12 +228,36 @@ def read_landed_trades(spark: SparkSession, raw_prefix: str) -> DataFrame:
     return index.select(F.col("key").cast("long").alias("frame_id"), payload.alias("t")).select("frame_id", "t.*")
 
 
+def monitor_part(updates_dir: str, level: int, number: int) -> str:
+    """Folder of one part of the monitor; a part of level n holds MERGED_PARTS^n batches."""
+    return f"{updates_dir.rstrip('/')}/level-{level}-{number:012d}"
+
+
+def _delete_folder(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def monitor_parts(spark: SparkSession, updates_dir: str) -> list[str]:
+    """The parts that make up the monitor now: those that are in no merged part."""
+    parts = {tuple(map(int, name.split("-")[1:])) for name in child_names(spark, updates_dir)}
+    top = max((level for level, _ in parts), default=0)
+
+    def merged(level: int, number: int) -> bool:
+        return any((higher, number // MERGED_PARTS ** (higher - level)) in parts for higher in range(level + 1, top + 1))
+
+    return [monitor_part(updates_dir, *part) for part in sorted(parts) if not merged(*part)]
+
+
 def current_monitor(spark: SparkSession, updates_dir: str) -> DataFrame:
     """The monitor table: the measures of all batches together."""
+    return _added_up(spark.read.parquet(*monitor_parts(spark, updates_dir)))
+
+
+def _added_up(measures: DataFrame) -> DataFrame:
     trades, anomalies = F.sum("trades"), F.sum("anomalies")
     return (
-        spark.read.parquet(updates_dir)
-        .groupBy("symbol", "window_start", "window_end")
+        measures.groupBy("symbol", "window_start", "window_end")
         .agg(trades.alias("trades"), anomalies.alias("anomalies"), (anomalies / trades).alias("anomaly_rate"),
              F.max("max_score").alias("max_score"))
     )

@@ -2,8 +2,8 @@
 
 A page is read as a sequence of words and tags. Words score by the elements
 around them, tags cost a little, and one linear scan finds the contiguous
-stretch with the highest sum. Blocks inside it that lie in an advert, a form or
-another such element are left out.
+stretch with the highest sum, which then grows to the article around it. Blocks
+that lie in an advert, a form or another such element are left out.
 
 How much an element says about the words in it is learned from labelled pages
 (see ``labelled_pages``), by logistic regression on tag names and on the words
@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -44,9 +46,12 @@ ENDS_SAME = {"p": {"p"}, "li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"},
 # Elements that an open element of the above kinds doesn't end across.
 SCOPES = frozenset("ul ol dl table td th div article section aside main nav header footer form body blockquote".split())
 
+# What a tag holds behind its name. Only right after an equals sign does a quote open a value.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"
+# Every alternative but those for hidden elements also ends with the page, so no part of it is read again and again.
 PIECES = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|"
-    rf"<({HIDDEN_TAGS})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z][^<>]*\Z",
+    rf"<!--.*?(?:-->|\Z)|<svg\b{ATTRIBUTES}(?<=/)>|<({HIDDEN_TAGS})\b{ATTRIBUTES}>.*?(?:</\1\s*+>|\Z)|"
+    rf"<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMING = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -89,15 +94,32 @@ def inherited_signs(outer: frozenset[str], tag: str) -> frozenset[str]:
     return outer
 
 
-def blocks_of(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
+class Element(NamedTuple):
+    """An element that holds the blocks from ``first`` up to, but without, ``end``."""
+
+    tag: str
+    first: int
+    end: int
+
+
+def blocks_of(page: str, known: frozenset[str] | None = None, elements: list[Element] | None = None) -> Iterator[tuple[int, str, frozenset[str]]]:
     """Blocks in page order: tags since the last one, text, and signs of the elements around it.
 
-    Of a block that spans elements, those around its first text count. After the
-    last block comes one without text.
+    Of a block that spans elements, those around its first text count. Signs that
+    aren't ``known`` are left out. Elements that hold blocks are added to
+    ``elements`` as they end.
     """
-    stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
+    stack: list[tuple[str, frozenset[str], int]] = [("", frozenset(), 0)]
+    is_open: Counter[str] = Counter()
     parts: list[str] = []
-    around, tags, at = frozenset(), 0, 0
+    around, tags, at, n_blocks = frozenset(), 0, 0, 0
+
+    def end_elements(level: int) -> None:
+        for tag, _, first in stack[level:]:
+            is_open[tag] -= 1
+            if elements is not None and first < n_blocks and tag in BLOCK_TAGS:
+                elements.append(Element(tag, first, n_blocks))
+        del stack[level:]
 
     def text_until(end: int) -> None:
         nonlocal around
@@ -107,10 +129,11 @@ def blocks_of(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
             parts.append(html.unescape(piece))
 
     def block() -> Iterator[tuple[int, str, frozenset[str]]]:
-        nonlocal tags
+        nonlocal tags, n_blocks
         text = " ".join("".join(parts).split())
         parts.clear()
         if text:
+            n_blocks += 1
             yield tags, text, around
             tags = 0
 
@@ -118,7 +141,7 @@ def blocks_of(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
         text_until(m.start())
         at = m.end()
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or page[at - 1] != ">":  # a page that ends within a tag has no such element
             continue
         tags += 1
         if tag in BLOCK_TAGS:
@@ -126,22 +149,23 @@ def blocks_of(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
         elif tag == "br":
             parts.append(" ")
         if m[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            if is_open[tag]:
+                end_elements(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag))
             continue
-        if tag in ENDS_SAME:
+        if any(is_open[same] for same in ENDS_SAME.get(tag, ())):
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] in ENDS_SAME[tag]:
-                    del stack[i:]
+                    end_elements(i)
                     break
                 if stack[i][0] in SCOPES:
                     break
         if tag not in EMPTY_TAGS and not m[4].endswith("/"):
-            stack.append((tag, inherited_signs(stack[-1][1], tag) | element_signs(tag, m[4])))
+            signs = element_signs(tag, m[4])
+            stack.append((tag, inherited_signs(stack[-1][1], tag) | (signs if known is None else signs & known), n_blocks))
+            is_open[tag] += 1
     text_until(len(page))
     yield from block()
+    end_elements(1)
 
 
 class PageModel:
@@ -149,6 +173,7 @@ class PageModel:
 
     def __init__(self, weights: dict[str, float], base: float, tag_cost: float) -> None:
         self.weights, self.base, self.tag_cost = weights, base, tag_cost
+        self.signs = frozenset(weights) | HEADINGS | {"<article>"}
         self.known: dict[frozenset[str], float] = {}
 
     def word_score(self, signs: frozenset[str]) -> float:
@@ -163,31 +188,51 @@ class PageModel:
 
     def main_text(self, page: str | None) -> str:
         """The page's main text, its blocks apart by an empty line."""
-        blocks = list(blocks_of(page or ""))
-        gain, text = self.best_stretch(blocks)
+        elements: list[Element] = []
+        blocks = list(blocks_of(page or "", self.signs, elements))
+        gain, text = self.best_text(blocks, elements)
         in_articles = [signs for *_, signs in blocks if "<article>" in signs and not signs & HEADINGS]
         if in_articles and not any(map(self.word_score, in_articles)):
             # If most of the text is in these articles, the names around them describe the page's frame.
             inner = [(tags, words, frozenset(s for s in signs if s[0] != OUTER)) for tags, words, signs in blocks]
-            inner_gain, inner_text = self.best_stretch(inner)
+            inner_gain, inner_text = self.best_text(inner, elements)
             if inner_gain > 2 * gain:
                 return inner_text
         return text
 
-    def best_stretch(self, page_blocks: list[tuple[int, str, frozenset[str]]]) -> tuple[float, str]:
-        """The highest sum of any stretch of blocks, and the text of that stretch."""
-        best = total = 0.0
-        start, chosen, blocks = 0, (0, 0), []
-        for tags, text, signs in page_blocks:
-            total -= self.tag_cost * tags
-            if total <= 0:
-                start, total = len(blocks), 0.0
-            worth = self.word_score(signs)
-            blocks.append((text, worth))
-            total += worth * (text.count(" ") + 1)
-            if total > best:
-                best, chosen = total, (start, len(blocks))
-        return best, "\n\n".join(text for text, worth in blocks[slice(*chosen)] if worth)
+    def best_text(self, blocks: list[tuple[int, str, frozenset[str]]], elements: list[Element]) -> tuple[float, str]:
+        """The highest sum of any stretch of blocks, and the main text of the element that the stretch lies in.
+
+        A long gallery can part a short block from the stretch, but not from its
+        article, or from the smallest division around it in pages without articles.
+        """
+        worth = [self.word_score(signs) for *_, signs in blocks]
+        best, start, end = best_stretch([w * (text.count(" ") + 1) for w, (_, text, _) in zip(worth, blocks, strict=True)], [self.tag_cost * tags for tags, *_ in blocks])
+        good = [i for i in range(start, end) if worth[i]]
+        if good:
+            around = [e for e in elements if e.first <= good[0] and e.end > good[-1]]
+            around = [e for e in around if e.tag in ("article", "main")] or [e for e in around if e.tag in ("div", "section")]
+            if around:
+                _, start, end = min(around, key=lambda e: e.end - e.first)
+        return best, "\n\n".join(text for w, (_, text, _) in zip(worth[start:end], blocks[start:end], strict=True) if w)
+
+
+def best_stretch(gains: list[float], costs: list[float]) -> tuple[float, int, int]:
+    """The contiguous stretch with the highest sum: that sum, its start and its end.
+
+    Between two neighbours lies the later one's cost. One scan finds the first
+    such stretch; without any gain it is empty.
+    """
+    best = total = 0.0
+    start, chosen = 0, (0, 0)
+    for i, (gain, cost) in enumerate(zip(gains, costs, strict=True)):
+        total -= cost
+        if total <= 0:
+            start, total = i, 0.0
+        total += gain
+        if total > best:
+            best, chosen = total, (start, i + 1)
+    return best, *chosen
 
 
 def _labelled_blocks(page: str) -> list[tuple[str, frozenset[str], bool]]:

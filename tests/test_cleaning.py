@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from rule_statements import epoch_micros, reject_reason, typed_record
 from tickscope.operators.cleaning import outcome_counts, type_trade_text
 from tickscope.plans import raw_zone_queries
-from tickscope.plans.cleaning_job import read_clean_zone, run_cleaning_job, typed_raw_records
+from tickscope.plans.cleaning_job import read_clean_zone, replace_clean_zone, run_cleaning_job, typed_raw_records
+from tickscope.plans.stream_queries import replay_clean_zone
 
 
 def _same(a, b):
@@ -135,3 +136,10 @@ def test_edge_cases(spark):
     feats = {r.line_no: r for r in with_time_features(typed).collect()}
     assert (feats[0].hour_of_day, feats[0].day_of_week) == (23, 1)
     assert (feats[1].hour_of_day, feats[1].day_of_week) == (23, 1)
+
+
+def test_a_clean_zone_is_replaced_by_name(spark, odd_dir, scratch):
+    raw = f"{odd_dir}/raw_zone_lines.parquet"
+    spark.read.parquet(raw).where("line_no % 2 = 0").write.parquet(f"{scratch}/fewer")
+    counts = [replace_clean_zone(spark, path, f"{scratch}/zone").count() for path in (raw, f"{scratch}/fewer")]
+    assert 0 < counts[1] < counts[0] == replay_clean_zone(spark, raw, f"{scratch}/zone").count()

@@ -20,10 +20,11 @@ def test_offset_gaps(spark, odd_dir):
     offsets = defaultdict(set)
     for r in read_table(spark, odd_dir, "topic_records").select("topic", "partition", "offset").collect():
         offsets[r.topic, r.partition].add(r.offset)
-    missing = {(t, p, o) for (t, p), have in offsets.items() for o in range(max(have)) if o not in have}
-    got = monitoring_queries.offset_gaps(spark, odd_dir).collect()
-    assert {(r.topic, r.partition, o) for r in got for o in range(r.first_missing, r.last_missing + 1)} == missing
-    assert sum(r.missing for r in got) == len(missing)
+    gaps = {(*key, low + 1, high - 1) for key, have in offsets.items() for low, high in zip([-1, *sorted(have)], sorted(have), strict=False) if high - low > 1}
+    got = monitoring_queries.offset_gaps(spark, odd_dir, range_offsets=100).collect()
+    assert set(got) == set(monitoring_queries.offset_gaps(spark, odd_dir).collect()) and len(set(got)) == len(got)
+    assert {(r.topic, r.partition, r.first_missing, r.last_missing) for r in got} == gaps
+    assert all(r.missing == r.last_missing - r.first_missing + 1 for r in got)
     assert all((r.cause == "retention") == (r.previous_at is None) for r in got)
 
 

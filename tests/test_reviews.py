@@ -7,8 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tickscope.plans import compaction_job, model_queries, review_queries, scoring_queries, stream_queries
-from tickscope.plans.feed_queries import feed_ingest
+from tickscope.plans import compaction_job, model_queries, review_queries, scoring_queries
 from tickscope.plans.scoring_job import clean_features
 from tickscope.sources.tables import read_table
 
@@ -79,10 +78,3 @@ def test_compaction_keeps_every_line(spark, odd_dir, scratch):
     key = lambda rows: Counter((r.object_key, r.line_no, r.line) for r in rows)
     assert key(got.collect()) == key(lines.collect())
     assert got.where("landed_on IS NULL").count() == 0
-
-
-def test_alerts_are_the_anomalous_trades(spark, odd_dir):
-    got = stream_queries.live_anomaly_alerts(spark, odd_dir).collect()
-    trades = {r.frame_id: r for r in feed_ingest(spark, odd_dir).collect()}
-    assert len({r.frame_id for r in got}) == len(got)
-    assert all((r.symbol, r.price, r.side) == (trades[r.frame_id].symbol, trades[r.frame_id].price, trades[r.frame_id].side) for r in got)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +41,14 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     marker: only if it is exactly one object are there two elements, the second
     being the marker. Bare numbers of the fields are quoted first, as the reader
     would turn them into doubles and write those out in its own way. An unescaped
-    quote can't stand within a string, so only fields match.
+    quote can't stand within a string, so only fields match. Texts in which every
+    field begins a string, as most do, are spared that search.
     """
     fields = tuple(fields)
     if fields:
-        text = F.regexp_replace(text, rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+){_NUMBER}', '$1"$2"')
+        quoted = F.regexp_replace(text, rf'("(?:{"|".join(map(re.escape, fields))})"\s*+:\s*+){_NUMBER}', '$1"$2"')
+        strings = reduce(Column.__and__, (F.contains(text, F.lit(f'"{field}":"')) for field in fields))
+        text = F.when(strings, text).otherwise(quoted)
     schema = ArrayType(StructType([StructField(f, StringType()) for f in (*fields, END_MARKER)]))
     parts = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":"1"}}]')), schema, _JSON_OPTIONS)
     whole = (F.size(parts) == 2) & (F.element_at(parts, -1)[END_MARKER] == "1")

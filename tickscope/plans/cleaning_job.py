@@ -12,6 +12,7 @@ from tickscope.operators.cleaning import (
     type_trade_text,
 )
 from tickscope.sources.raw_zone import non_blank, read_raw_zone
+from tickscope.sources.versions import current_version, make_current, new_version
 
 RECORD_KEY = ("object_key", "line_no")
 
@@ -62,6 +63,14 @@ def read_clean_zone(spark: SparkSession, clean_path: str, fmt: str = "parquet")
     return spark.read.schema(schema).format(fmt).load(clean_path).select(*RECORD_KEY, *TYPED_COLUMNS)
 
 
+def replace_clean_zone(spark: SparkSession, raw_path: str, clean_zone: str, layout: str = "lines") -> DataFrame:
+    """Clean the raw zone into a new version of the zone named ``clean_zone`` and return what readers now see."""
+    version = new_version(clean_zone)
+    run_cleaning_job(spark, raw_path, version, layout)
+    make_current(spark, clean_zone, version)
+    return read_clean_zone(spark, current_version(spark, clean_zone))
+
+
 def run_quarantine_job(spark: SparkSession, raw_path: str, quarantine_path: str,
                        layout: str = "lines") -> int:
     """Write every rejected raw record with its reason and original line."""

@@ -5,36 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickscope.config import table_path
 from tickscope.functions.times import utc_date
+from tickscope.operators.cleaning import clean_records, type_trade_text
 from tickscope.operators.ingest import decode_frames
-from tickscope.plans.cleaning_job import clean_trades
+from tickscope.sources.raw_zone import non_blank
 from tickscope.sources.tables import read_table
 
 COPY_ORDER = ("object_key", "line_no")
 
 
-def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, sf_dir: str, range_offsets: int = 1 << 20) -> DataFrame:
     """Missing offsets per topic partition, told apart by their likely cause.
 
     Offsets below the lowest one fell to retention. Compaction removes only
     keyed records, so other gaps are explained by it only where all are keyed.
+    Gaps are found within ranges of offsets, and between the ends of neighbouring
+    ranges, so no task sees a whole topic partition.
     """
-    own = Window.partitionBy("topic", "partition")
-    before = own.orderBy("offset")
-    rows = read_table(spark, sf_dir, "topic_records").groupBy("topic", "partition", "offset").agg(
-        F.min("timestamp").alias("next_at"), F.bool_and(F.col("key").isNotNull()).alias("keyed"))
-    rows = rows.withColumns({
-        "previous": F.lag("offset").over(before),
-        "previous_at": F.lag("next_at").over(before),
-        "all_keyed": F.bool_and("keyed").over(own),
-    })
+    whole = ["topic", "partition"]
+    rows = read_table(spark, sf_dir, "topic_records").groupBy(*whole, "offset").agg(
+        F.min("timestamp").alias("at"), F.bool_and(F.col("key").isNotNull()).alias("keyed"))
+    rows = rows.withColumn("range", F.floor(F.col("offset") / range_offsets))
+
+    before = Window.partitionBy(*whole, "range").orderBy("offset")
+    inner = rows.select(*whole, F.lag("offset").over(before).alias("previous"), F.lag("at").over(before).alias("previous_at"),
+                        "offset", F.col("at").alias("next_at")).where("previous IS NOT NULL")
+    ends = rows.groupBy(*whole, "range").agg(
+        F.min("offset").alias("offset"), F.min_by("at", "offset").alias("next_at"),
+        F.max("offset").alias("last"), F.max_by("at", "offset").alias("last_at"), F.bool_and("keyed").alias("keyed"))
+    before = Window.partitionBy(*whole).orderBy("range")
+    between = ends.select(*whole, F.lag("last").over(before).alias("previous"), F.lag("last_at").over(before).alias("previous_at"), "offset", "next_at")
+
+    keyed = ends.groupBy(*whole).agg(F.bool_and("keyed").alias("all_keyed"))
     first = F.coalesce(F.col("previous") + 1, F.lit(0)).cast("long")
     cause = (
         F.when(F.col("previous").isNull(), "retention").when(F.col("all_keyed"), "compaction").otherwise("unexplained")
     )
-    return rows.where(F.col("offset") > first).select(
-        "topic", "partition", first.alias("first_missing"), (F.col("offset") - 1).alias("last_missing"),
+    return inner.union(between).where(F.col("offset") > first).join(keyed, whole).select(
+        *whole, first.alias("first_missing"), (F.col("offset") - 1).alias("last_missing"),
         (F.col("offset") - first).alias("missing"), "previous_at", "next_at", cause.alias("cause"),
     )
 
@@ -64,9 +72,9 @@ def session_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _clean_with_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean trades beside the raw line that each came from."""
-    lines = read_table(spark, sf_dir, "raw_zone_lines").select(*COPY_ORDER, "line", "last_modified")
-    return clean_trades(spark, table_path(sf_dir, "raw_zone_lines")).join(lines, list(COPY_ORDER))
+    """Clean trades beside the raw line that each came from, in one read of the raw zone."""
+    keep = (*COPY_ORDER, "line", "last_modified")
+    return clean_records(type_trade_text(non_blank(read_table(spark, sf_dir, "raw_zone_lines")), "line", keep), keep=keep)
 
 
 def duplicate_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:

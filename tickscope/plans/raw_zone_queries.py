@@ -20,8 +20,7 @@ from tickscope.operators.features import (
 from tickscope.plans.cleaning_job import (
     RECORD_KEY,
     clean_trades,
-    read_clean_zone,
-    run_cleaning_job,
+    replace_clean_zone,
     run_quarantine_job,
     typed_raw_records,
 )
@@ -68,10 +67,8 @@ def typed_raw_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_zone_cleaning(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the cleaning job into a fresh clean zone and return its rows."""
-    clean_path = work_dir(spark, "clean-zone")
-    run_cleaning_job(spark, _raw(sf_dir), clean_path)
-    return read_clean_zone(spark, clean_path)
+    """Replace a clean zone with the raw zone's clean trades and return its rows."""
+    return replace_clean_zone(spark, _raw(sf_dir), work_dir(spark, "clean-zone"))
 
 
 def raw_reject_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

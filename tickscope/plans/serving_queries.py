@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickscope.config import DEFAULT_CENTRES, table_path, work_dir
 from tickscope.operators.features import fit_category_index, with_time_features
-from tickscope.plans.cleaning_job import read_clean_zone, run_cleaning_job
+from tickscope.plans.cleaning_job import replace_clean_zone
 from tickscope.plans.scoring_job import fixed_centre_scores, score_features
 from tickscope.plans.serving_job import infer_columns, run_warehouse_load
 from tickscope.plans.training_job import write_scored
@@ -61,10 +61,7 @@ def run_serving_refresh(spark: SparkSession, raw_path: str, clean_zone: str, sco
     ``clean_zone`` and ``scored_dataset`` keep their names from run to run; each
     run makes its own version the current one when it is complete.
     """
-    version = new_version(clean_zone)
-    run_cleaning_job(spark, raw_path, version, layout)
-    make_current(spark, clean_zone, version)
-    features = with_time_features(read_clean_zone(spark, current_version(spark, clean_zone)))
+    features = with_time_features(replace_clean_zone(spark, raw_path, clean_zone, layout))
     index = fit_category_index(features)
     version = new_version(scored_dataset)
     write_scored(score_features(features, index, centres).scored, index, version)

@@ -15,6 +15,7 @@ from tickscope.operators.model import AnomalyModel
 from tickscope.plans.landing_job import committed_positions, run_landing_from_commits
 from tickscope.plans.model_queries import save_fixed_centre_model
 from tickscope.sources.tables import read_table
+from tickscope.sources.versions import current_version, make_current, new_version
 from tickscope.streaming import jobs
 from tickscope.streaming.sources import frame_stream, published_stream, raw_line_stream, topic_stream
 
@@ -44,11 +45,16 @@ def topic_landing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replay the raw zone as a stream with a fresh checkpoint into a new clean zone."""
-    clean_dir = work_dir(spark, "clean-zone")
-    checkpoint = work_dir(spark, "replay-checkpoint")
-    jobs.raw_replay_stream(raw_line_stream(spark, table_path(sf_dir, "raw_zone_lines")), clean_dir, checkpoint)
-    return spark.read.parquet(clean_dir)
+    """Replace a clean zone by replaying the raw zone as a stream with a fresh checkpoint."""
+    return replay_clean_zone(spark, table_path(sf_dir, "raw_zone_lines"), work_dir(spark, "clean-zone"))
+
+
+def replay_clean_zone(spark: SparkSession, raw_path: str, clean_zone: str) -> DataFrame:
+    """Rebuild the zone named ``clean_zone`` from all raw lines; readers see it once the replay is complete."""
+    version = new_version(clean_zone)
+    jobs.raw_replay_stream(raw_line_stream(spark, raw_path), version, work_dir(spark, "replay-checkpoint"))
+    make_current(spark, clean_zone, version)
+    return spark.read.parquet(current_version(spark, clean_zone))
 
 
 def _fixed_model(spark: SparkSession, sf_dir: str) -> AnomalyModel:

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from tickscope.llm.bpe import _byte_letters
 
 # Characters of the texts that are cut and gathered in one step.
-STEP_CHARACTERS = 6_000_000
+STEP_CHARACTERS = 12_000_000
 # Pieces that are joined to one text for the library.
 JOINED_PIECES = 1000
 # Signs that Unicode keeps free for a program's own use: a space inside a piece, the start of a text, a whole text.

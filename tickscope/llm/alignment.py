@@ -29,7 +29,7 @@ from tickscope.llm.components import Workspace
 from tickscope.llm.library_encoder import library_encoder, ranges, sentencepiece_encoder
 
 # Characters of the documents that are multiplied at once and share a list of pairs.
-CHUNK_CHARACTERS = 2_500_000
+CHUNK_CHARACTERS = 1_500_000
 
 ALIGNED_COLUMNS = (
     "chunk string, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_group_links long, groups string, "

@@ -9,6 +9,7 @@ be cut safely reach the library whole.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -130,6 +131,8 @@ class LibraryEncoder(PieceEncoder):
     """
 
     def __init__(self, definition: str, special: bool = True) -> None:
+        # Spark keeps every core busy with a task of its own; threads of the library would only hinder each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

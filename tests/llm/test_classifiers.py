@@ -57,6 +57,42 @@ def test_exception_phrases_and_longest_entries():
     assert match_weight((), fold(None)) == 0
 
 
+def test_matches_against_a_search_of_every_place():
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        words = ["".join(rng.choice(list("ab"), rng.integers(1, 4))) for _ in range(8)]
+        forms = [f" {w}" for w in words] + [f" {w} " for w in words] + [f" {a} {b} " for a, b in zip(words, words[1:])]
+        entries = {str(e): float(rng.integers(0, 3)) for e in rng.choice(forms, 6)}
+        text = fold(" ".join(rng.permutation(words)))
+        places = [(i, i + len(e), w) for e, w in entries.items() for i in range(len(text)) if text.startswith(e, i)]
+        longest = {i: (end, w) for i, end, w in sorted(places) if w}
+        exceptions = [(i, end) for i, end, w in places if not w]
+        expected = sum(w for i, (end, w) in longest.items() if not any(a <= i and end <= b for a, b in exceptions))
+        assert match_weight(tuple(entries.items()), text) == expected
+
+
+def test_folding_finds_words_in_any_disguise():
+    assert fold("\U0001f600cl0wn。Ｃｌｏｗｎ \U0001d550\U0001d560\U0001d566 Clo\u200bwn cló\u0301wn") == " clown clown you clown clown "
+    assert fold("한국 が हिन्दी") == " 한국 が हिन्दी "
+    assert fold("a . . .   b") == fold("a b")
+
+
+def test_exception_phrases_are_learned(spark):
+    # Made-up texts: one word is an insult, but not where it is part of a fish's or a show's name.
+    rng, rows = np.random.default_rng(9), []
+    for i in range(600):
+        words = [str(w) for w in rng.choice(ENGLISH, 20)]
+        words[5:5] = ["blorgen"] if i % 3 == 0 else {0: ["blorgen", "fish"], 1: ["royal", "blorgen"]}.get(i // 3 % 12, [])
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(documents.select("doc_id", "text"), documents)
+    assert {" blorgen fish ", " royal blorgen "} <= {e for e, w in model.entries if w == 0}
+    texts = ["they met a blorgen at night", "they met a blorgen fish at night", "they met a royal blorgen at night", "they met a blorgen at night" + " ." * 9000]
+    scored = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", toxicity_score(F.col("text"), model))
+    insult, fish, show, padded = (score for _, score in sorted(scored.collect()))
+    assert insult == padded > 0.7 > max(fish, show)
+
+
 def test_quality_on_held_out_documents(spark, corpus, scratch):
     documents, labels = corpus
     model = fit_quality(documents, labels.where("doc_id % 5 <> 0"), f"{scratch}/q")

@@ -2,15 +2,16 @@
 
 Texts are folded first: lower case, accents dropped, look-alike letters and
 digits replaced by the letters they imitate, everything else turned into
-spaces. An Aho-Corasick automaton then finds every lexicon entry. An entry is
-the start of a word, or a word or phrase with its end; where several entries
-begin at one place the longest decides, so a longer harmless entry is an
-exception to a shorter toxic one. The summed weight is set against the text's
-length by a logistic curve.
+single spaces. An Aho-Corasick automaton then finds every lexicon entry. An
+entry is the start of a word, or a word or phrase with its end. Where several
+toxic entries begin at one place the longest decides, and none counts inside an
+exception: a longer harmless word or a phrase. The summed weight is set against
+the text's number of words by a logistic curve.
 
 The lexicon is learned from labelled documents: word starts that toxic
-documents hold far more often than others, and below them the longer forms
-that turn out harmless.
+documents hold far more often than others, and then, around the places where
+they occur, the longer words and the phrases of two words that turn out
+harmless.
 
 Results: null and empty texts, and texts without a letter, get the score of a
 text without any match. Without labelled rows of both kinds the lexicon is
@@ -21,9 +22,10 @@ from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -35,12 +37,13 @@ from tickscope.llm.labelled import labelled_documents
 
 # Labelled documents the lexicon is learned from, per label.
 TRAINING_ROWS_PER_LABEL = 4_000
-# Most entries of a learned lexicon.
-LEXICON_ENTRIES = 4_000
 # Lengths of the word starts that may become entries.
 START_LENGTHS = range(3, 11)
 # Least likelihood-ratio statistic of an entry; random word starts stay below it.
 LEAST_EVIDENCE = 30.0
+# Clean documents an exception must occur in, and its least statistic against the lowest toxic share of an entry.
+EXCEPTION_DOCUMENTS = 3
+EXCEPTION_EVIDENCE = 4.0
 
 # Digits and signs that stand in for letters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -48,23 +51,30 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a
 LOOK_ALIKES = dict(zip("абвеёзикмнорсстухіјѕԁԛԝаαβεικνορτυχω", "abbee3ukmhopcctyxijsdqwaabeiknoptuxw", strict=True))
 
 
-def _folding_table() -> dict[int, str | None]:
-    table: dict[int, str | None] = {}
-    for code in [*range(0x250), *range(0x370, 0x530), *range(0x1E00, 0x2070), *range(0xFF01, 0xFF5F)]:
-        plain = unicodedata.normalize("NFKD", chr(code).lower())[:1]
-        plain = STAND_INS.get(plain, LOOK_ALIKES.get(plain, plain))
-        table[code] = plain if plain.isalpha() else " "
-    # Soft hyphens, joiners and combining accents vanish, so they can't split a word.
-    table.update(dict.fromkeys([0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF, *range(0x300, 0x370)]))
-    return table
+class Folding(dict):
+    """What each character, by code point, is matched as; worked out when first met."""
 
+    def __missing__(self, code: int) -> str:
+        letter = chr(code)
+        if unicodedata.category(letter) == "Cf" or "\ufe00" <= letter <= "\ufe0f" or "\u0300" <= letter < "\u0370":
+            folded = ""  # joiners, soft hyphens and accents can't split a word
+        elif unicodedata.category(letter)[0] == "M":
+            folded = letter
+        else:
+            parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", letter).lower())
+            plain = unicodedata.normalize("NFC", "".join(c for c in parts if not "\u0300" <= c < "\u0370"))
+            plain = "".join(STAND_INS.get(c, LOOK_ALIKES.get(c, c)) for c in plain)
+            folded = "".join(c if c.isalpha() or unicodedata.category(c)[0] == "M" else " " for c in plain) or " "
+        self[code] = folded
+        return folded
 
-FOLDING = _folding_table()
+
+FOLDING = Folding()
 
 
 def fold(text: str | None) -> str:
-    """The text as entries are matched against it, with a space at both ends."""
-    return f" {(text or '').translate(FOLDING)} "
+    """The text's words as entries are matched against them, with one space around each."""
+    return f" {' '.join((text or '').translate(FOLDING).split())} "
 
 
 @dataclass(frozen=True)
@@ -90,15 +100,24 @@ def _automaton(entries: tuple[tuple[str, float], ...]):
 
 
 def match_weight(entries: tuple[tuple[str, float], ...], folded: str) -> float:
-    """Summed weight of the longest entry at each place where one begins."""
+    """Summed weight of the longest toxic entry at each place, but for those inside an exception."""
     if not entries:
         return 0.0
-    longest: dict[int, tuple[int, float]] = {}
+    toxic: dict[int, tuple[int, float]] = {}
+    harmless: dict[int, int] = {}
     for end, (length, weight) in _automaton(entries).iter(folded):
         start = end - length
-        if length > longest.get(start, (0, 0))[0]:
-            longest[start] = (length, weight)
-    return sum(w for _, w in longest.values())
+        if weight == 0:
+            harmless[start] = max(end, harmless.get(start, 0))
+        elif end > toxic.get(start, (-1, 0))[0]:
+            toxic[start] = (end, weight)
+    total, reach = 0.0, -1  # reach: the furthest end of an exception that began so far
+    for start in sorted(toxic.keys() | harmless.keys()) if harmless else toxic:
+        reach = max(reach, harmless.get(start, -1))
+        end, weight = toxic.get(start, (-1, 0.0))
+        if end > reach:
+            total += weight
+    return total
 
 
 def _signals(weight: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -111,7 +130,7 @@ def _measure(entries: tuple, texts: Iterable[str | None]) -> np.ndarray:
     rows = []
     for text in texts:
         folded = fold(text)
-        rows.append((match_weight(entries, folded), folded.count(" ")))
+        rows.append((match_weight(entries, folded), len(folded.split())))
     measured = np.array(rows, float).reshape(-1, 2)
     return _signals(measured[:, 0], measured[:, 1])
 
@@ -126,17 +145,47 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return run(text)
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents of either label that hold each word start, counted within the task."""
-    toxic, clean = Counter(), Counter()
-    for batch in batches:
-        for text, label in zip(batch["text"], batch["label"], strict=True):
-            words = {f" {w} " for w in fold(text).split()}
-            (toxic if label else clean).update({w[: n + 1] for w in words for n in START_LENGTHS if n < len(w)} | words)
-    terms = list(toxic.keys() | clean.keys())
-    for k in range(0, len(terms), 50_000):
-        part = terms[k : k + 50_000]
-        yield pd.DataFrame({"term": part, "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
+def _starts(word: str) -> Iterator[str]:
+    """The starts of a word that may be entries, and the word with its end."""
+    yield from (f" {word[:n]}" for n in START_LENGTHS if n <= len(word))
+    yield f" {word} "
+
+
+def _longer_forms(words: list[str], entries: frozenset[str]) -> Iterator[str]:
+    """Around each word that an entry matches: its longer starts, and its phrases with either neighbour."""
+    hits = {w for w in set(words) if not entries.isdisjoint(_starts(w))}
+    for word in hits:
+        forms = list(_starts(word))
+        yield from forms[next(i for i, f in enumerate(forms) if f in entries) + 1 :]
+    for left, right in pairwise(words):
+        if left in hits or right in hits:
+            yield f" {left} {right} "
+
+
+def _count_terms(rows: DataFrame, terms_of: Callable[[list[str]], Iterable[str]]) -> DataFrame:
+    """Documents of either label that hold each term: term, toxic, clean, both."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        toxic, clean = Counter(), Counter()
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"], strict=True):
+                (toxic if label else clean).update(set(terms_of(fold(text).split())))
+        terms = list(toxic.keys() | clean.keys())
+        for k in range(0, len(terms), 50_000):
+            part = terms[k : k + 50_000]
+            yield pd.DataFrame({"term": part, "toxic": [toxic[t] for t in part], "clean": [clean[t] for t in part]})
+
+    counts = rows.mapInPandas(count, "term string, toxic long, clean long").groupBy("term")
+    return counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).withColumn("both", F.expr("toxic + clean"))
+
+
+def _evidence(toxic_share: float) -> Column:
+    """Likelihood-ratio statistic of a term's counts against a share of toxic documents."""
+
+    def surplus(n: Column, expected: Column) -> Column:
+        return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+
+    return 2 * (surplus(F.col("toxic"), F.col("both") * toxic_share) + surplus(F.col("clean"), F.col("both") * (1 - toxic_share)))
 
 
 def _log_odds(toxic: float, clean: float, all_toxic: int, all_clean: int) -> float:
@@ -144,18 +193,17 @@ def _log_odds(toxic: float, clean: float, all_toxic: int, all_clean: int) -> flo
 
 
 def learn_lexicon(rows: DataFrame, all_toxic: int, all_clean: int) -> tuple[tuple[str, float], ...]:
-    """Entries from labelled texts (columns text, label 0 or 1)."""
+    """Entries from labelled texts (columns text, label 0 or 1).
+
+    Every term with enough evidence is kept. As a term needs several documents
+    for that, the size of the sample bounds their number.
+    """
     share = all_toxic / (all_toxic + all_clean)
-    counts = (
-        rows.mapInPandas(_count_terms, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("both", F.col("toxic") + F.col("clean"))
-    )
-    surplus = lambda n, expected: F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
-    evidence = 2 * (surplus(F.col("toxic"), F.col("both") * share) + surplus(F.col("clean"), F.col("both") * (1 - share)))
-    strong = counts.where((F.col("toxic") > 3 * F.col("both") * share / (1 + 2 * share)) & (evidence >= LEAST_EVIDENCE))
-    found = strong.orderBy(F.floor(evidence).desc(), F.length("term").desc(), "term").limit(LEXICON_ENTRIES).collect()
+    counts = _count_terms(rows, lambda words: (s for w in set(words) for s in _starts(w)))
+    evidence = _evidence(share)
+    least_share = 3 * share / (1 + 2 * share)  # of toxic documents among those that hold an entry
+    strong = counts.where((F.col("toxic") > F.col("both") * least_share) & (evidence >= LEAST_EVIDENCE))
+    found = strong.orderBy(F.floor(evidence).desc(), F.length("term").desc(), "term").collect()
 
     # Of entries that start with one another, only the one with the most evidence stays.
     lexicon: dict[str, float] = {}
@@ -166,13 +214,11 @@ def learn_lexicon(rows: DataFrame, all_toxic: int, all_clean: int) -> tuple[tupl
             lexicon[term] = _log_odds(toxic, clean, all_toxic, all_clean)
             taken |= starts
     if lexicon:
-        starts = list(lexicon)
-        below = F.lit(False)
-        for n in sorted({len(t) for t in starts}):
-            below |= F.col("term").substr(1, n).isin([t for t in starts if len(t) == n]) & (F.length("term") > n)
-        harmless = counts.where(below & (F.col("clean") >= 3) & (F.col("clean") * share > F.col("toxic") * (1 - share)))
-        for term, *_ in harmless.orderBy(F.desc("clean"), "term").limit(LEXICON_ENTRIES).collect():
-            lexicon[term] = 0.0
+        entries = frozenset(lexicon)
+        longer = _count_terms(rows, lambda words: _longer_forms(words, entries))
+        cleaner = F.col("clean") * share > F.col("toxic") * (1 - share)
+        sure = (F.col("clean") >= EXCEPTION_DOCUMENTS) & (_evidence(least_share) >= EXCEPTION_EVIDENCE)
+        lexicon |= {term: 0.0 for term, *_ in longer.where(cleaner & sure).collect()}
     return tuple(sorted(lexicon.items()))
 
 

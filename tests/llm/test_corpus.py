@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickscope.llm import token_counts
+from tickscope.llm import top_k as nearest
 from tickscope.llm.main_text import fitted_model, main_text
 from tickscope.llm.mixing import choose_mixture, mix_sources
 from tickscope.llm.top_k import top_k, whole_numbers
@@ -60,20 +61,68 @@ def test_flat_files_are_counted_across_blocks(spark, scratch, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
-def test_top_k_against_brute_force(spark):
+@pytest.mark.parametrize("block", [20_000, 60])
+def test_top_k_against_brute_force(spark, scratch, monkeypatch, block):
+    monkeypatch.setattr(nearest, "DATA_BLOCK", block)
+    monkeypatch.setattr(nearest, "QUERY_SHARE", block // 10)
     rng = np.random.default_rng(6)
     x = rng.integers(-3, 4, (700, 6))  # small numbers give many ties
     x[100:400] = x[0]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [1, None, 2, 3, 4, 5])]
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
-    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in top_k(df, F.col("vec_id") % 50 == 0, 5).collect())
+    got = sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in top_k(df, F.col("vec_id") % 50 == 0, f"{scratch}/k").collect())
     expected = []
     for q in range(0, 700, 50):
         best = sorted((-int(x[q] @ x[i]), i) for i in range(700) if i != q)[:5]
         expected += [(q, r + 1, i, -s) for r, (s, i) in enumerate(best)]
     assert got == expected
-    assert len(top_k(df.where("vec_id in (0, 3)"), F.col("vec_id") == 0, 5).collect()) == 1
-    assert top_k(df.limit(0), F.lit(True), 5).count() == 0
+    assert len(top_k(df.where("vec_id in (0, 3)"), F.col("vec_id") == 0, f"{scratch}/two").collect()) == 1
+    assert top_k(df.limit(0), F.lit(True), f"{scratch}/none").count() == 0
+
+
+def clustered(rng, centres=40, each=100, width=12):
+    return np.rint((rng.normal(size=(centres, 1, width)) * 900 + rng.normal(size=(centres, each, width)) * 9).reshape(-1, width))
+
+
+def test_cover_tree_levels_and_search(monkeypatch):
+    monkeypatch.setattr(nearest, "LEAF", 4)
+    rng = np.random.default_rng(3)
+    x = clustered(rng)
+    split, stack = 0, [nearest.cover_tree(x)]
+    assert len(stack[0].points) == len(x)
+    while stack:
+        node = stack.pop()
+        assert np.linalg.norm(x[node.points] - node.centre, axis=1).max() <= node.radius + 1e-9
+        if node.children:
+            split += 1
+            reach = 2.0 ** (np.ceil(np.log2(node.radius)) - 1)
+            centres = np.array([c.centre for c in node.children])
+            apart = np.linalg.norm(centres[:, None] - centres, axis=2) + np.diag([np.inf] * len(centres))
+            assert apart.min() > reach >= max(c.radius for c in node.children)
+            assert (centres == node.centre).all(1).any()
+            assert sorted(np.concatenate([c.points for c in node.children])) == sorted(node.points)
+        stack += node.children
+    assert split > 10
+    compared, compare = [], nearest.Search._compare
+    monkeypatch.setattr(nearest.Search, "_compare", lambda self, q, d, *rest: (compared.append(len(q.points) * len(d.points)), compare(self, q, d, *rest)))
+    ids, at = np.arange(len(x)), np.arange(0, len(x), 50)
+    found = nearest.Search(x[at], at, np.full(len(at), -np.inf), 5)
+    found.run(x, ids)
+    scores = x[at] @ x.T
+    scores[np.arange(len(at)), at] = -np.inf
+    assert (found.found == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+    assert sum(compared) < scores.size / 2
+
+
+def test_queries_go_only_to_blocks_in_reach(spark):
+    x = clustered(np.random.default_rng(4))
+    pivots = x[::100]
+    radius = np.array([np.linalg.norm(x[i : i + 100] - x[i], axis=1).max() for i in range(0, len(x), 100)])
+    rows = [(i, x[i].tolist(), float(np.sort(x @ x[i])[-6])) for i in range(0, len(x), 50)]
+    df = spark.createDataFrame(rows, "i int, vector array<double>, floor double")
+    sent = dict(df.select("i", nearest.cells_in_reach(F.col("vector"), F.col("floor"), pivots, radius)).collect())
+    assert all({j // 100 for j in np.argsort(-(x @ x[i]))[:5]} <= set(cells) for i, cells in sent.items())
+    assert np.mean([len(cells) for cells in sent.values()]) < 4
 
 
 def test_whole_numbers(spark):

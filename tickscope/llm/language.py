@@ -3,7 +3,7 @@
 A bidirectional gated recurrent network reads a text's UTF-8 bytes and labels
 every position; a document's probabilities are the mean over its positions.
 Texts are read in windows, which lets many positions advance side by side: each
-window starts from the learned initial state. The network is trained in numpy
+window starts from a state of zeros. The network is trained in numpy
 by backpropagation through time, on windows cut from a bounded sample.
 
 Results: a null text, or one without any letter, is ``und`` with score 0.
@@ -23,6 +23,8 @@ from tickscope.llm.labelled import sample_per_label
 
 # Documents per language that windows are cut from for training.
 TRAINING_ROWS_PER_LABEL = 1_000
+# Windows cut from each of them, for texts that are long enough.
+WINDOWS_PER_TEXT = 4
 # Bytes a window holds, and units of either direction's state.
 WINDOW = 64
 UNITS = 8
@@ -155,22 +157,21 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], seed: i
 def fit_language(documents: DataFrame, per_label: int = TRAINING_ROWS_PER_LABEL) -> LanguageModel | None:
     """Train on the texts and lang of about ``per_label`` documents of each language.
 
-    From each drawn document comes a stretch of one to four windows at a place
-    given by its id, so the sample stays small however long texts are.
+    Windows are cut at places all over a drawn document's whole text, given by
+    its id. A text has as many as fill it, but not more than ``WINDOWS_PER_TEXT``,
+    so that none counts more than others and the sample's size is bounded.
     """
     rows = sample_per_label(documents.where("length(trim(text)) > 0").select("doc_id", "text", "lang"), "lang", "doc_id", per_label)
-    at = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - 4 * WINDOW, F.lit(1))) + 1
-    sample = rows.select("lang", F.substring("text", at.cast("int"), F.lit(4 * WINDOW)).alias("text")).toPandas()
+    length, last = F.length("text"), F.least(F.ceil(F.length("text") / WINDOW), F.lit(WINDOWS_PER_TEXT)) - 1
+    at = F.pmod(F.xxhash64("doc_id", "n"), F.greatest(length - WINDOW + 1, F.lit(1))) + 1
+    cut = rows.withColumn("n", F.explode(F.sequence(F.lit(0), last.cast("int"))))
+    sample = cut.select("lang", F.substring("text", at.cast("int"), F.lit(WINDOW)).alias("text")).toPandas()
     if not len(sample):
         return None
     languages = sorted(sample["lang"].unique())
-    windows, labels = [], []
-    for lang, text in zip(sample["lang"], sample["text"], strict=True):
-        raw = text.encode()
-        for k in range(0, max(1, len(raw) - WINDOW // 2), WINDOW):
-            windows.append(raw[k : k + WINDOW].ljust(WINDOW, b" "))
-            labels.append(languages.index(lang))
-    return train(np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WINDOW), np.array(labels), languages)
+    windows = b"".join(text.encode()[:WINDOW].ljust(WINDOW, b" ") for text in sample["text"])
+    labels = np.searchsorted(languages, sample["lang"])
+    return train(np.frombuffer(windows, np.uint8).reshape(-1, WINDOW), labels, languages)
 
 
 def language_of(text: Column, model: LanguageModel | None) -> Column:

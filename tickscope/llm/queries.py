@@ -86,7 +86,7 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others, in whole numbers."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", whole_numbers(F.col("embedding"), 256).alias("vector"))
-    return top_k(vectors.where("vector IS NOT NULL"), F.col("vec_id") % 50 == 0, k=5)
+    return top_k(vectors.where("vector IS NOT NULL"), F.col("vec_id") % 50 == 0, work_dir(spark, "top-k"), k=5)
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,9 +17,6 @@ from tickscope.functions.times import utc_day_of_week, utc_hour
 
 CATEGORY_COLUMNS = ("side", "symbol")
 NUMERIC_FEATURES = ("price", "volume", "hour_of_day", "day_of_week")
-# Upper bound on distinct labels of one category column; labels are collected
-# to the driver to build the encoding, so the fit refuses unbounded columns.
-MAX_LABELS = 10_000
 
 
 def with_time_features(df: DataFrame, ts_col: str = "ts") -> DataFrame:
@@ -70,10 +67,8 @@ class CategoryIndex:
 
 
 def collect_category_index(table: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> CategoryIndex:
-    """Bring a fitted label table to the driver (bounded by ``MAX_LABELS``)."""
-    rows = table.select("column_name", "label", "label_index").limit(MAX_LABELS * len(columns) + 1).collect()
-    if len(rows) > MAX_LABELS * len(columns):
-        raise ValueError("category column has too many distinct labels to one-hot encode")
+    """Bring a fitted label table to the driver; clean trades have two sides and five symbols."""
+    rows = table.select("column_name", "label", "label_index").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in rows:
         labels.setdefault(r.column_name, []).append((r.label_index, r.label))

@@ -63,6 +63,12 @@ def test_renewed_thresholds(spark, odd_dir, scored):
     assert {r.trade_date: (r.history_trades, r.threshold, r.trades, r.flagged) for r in got} == want
 
 
+def test_histories_need_no_object_per_date_in_memory(spark, odd_dir):
+    plan = review_queries.walk_forward_flags(spark, odd_dir)._jdf.queryExecution().toString()
+    # Unlike rows, such objects stay in memory, one for each date in every task.
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "Generate explode" not in plan
+
+
 def test_cluster_counts(spark, odd_dir, scratch):
     features = clean_features(spark, f"{odd_dir}/raw_zone_lines.parquet")
     got = {r.k: r for r in model_queries.compare_cluster_counts(features, f"{scratch}/c", [1, 2, 4]).collect()}

@@ -11,6 +11,8 @@ from tickscope.functions.json_fields import with_parsed_object
 from tickscope.functions.numbers import is_finite_positive, number_from_json_text
 from tickscope.functions.times import utc_date
 from tickscope.plans.scoring_job import fixed_centre_scores
+from tickscope.plans.staging import materialize
+from tickscope.plans.threshold_job import period_thresholds, score_counts
 from tickscope.sources.tables import read_table
 
 TRADE = ("object_key", "line_no", "symbol", "ts", "price", "anomaly_score")
@@ -94,29 +96,23 @@ def anomaly_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rows.select(*TRADE, "quote.frame_id", "quote.quoted_at", "quote.best_bid", "quote.best_ask", (F.col("price") / middle).alias("price_to_mid"))
 
 
-def renewed_thresholds(scores: DataFrame, days: int) -> DataFrame:
-    """Per date, the exact 0.99 quantile of the scores of the ``days`` before it.
+def renewed_thresholds(scored: DataFrame, days: int) -> DataFrame:
+    """Per date with trades, the exact 0.99 quantile of the scores of the ``days`` before it.
 
-    ``scores`` holds trade_date and anomaly_score. A sketch per date gives a
-    narrow range around the wanted rank; only scores in that range are ranked,
-    equal ones together, and the others are counted.
+    ``scored`` holds ts and anomaly_score. Trades are counted once per date and
+    narrow range of scores; each history adds up the counts of its dates, so no
+    trade is copied and memory doesn't grow with the number of dates.
     """
-    history = scores.select(F.explode(F.sequence(F.lit(1), F.lit(days))).alias("later"), "*")
-    history = history.select(F.date_add("trade_date", F.col("later")).alias("trade_date"), "anomaly_score")
-    # The range is ten times as wide as the sketch's largest error.
-    ranges = history.groupBy("trade_date").agg(
-        F.count("*").alias("history_trades"), F.percentile_approx("anomaly_score", [0.989, 0.991], 10_000).alias("ends"))
-    near = history.join(ranges, "trade_date").where(F.col("anomaly_score") <= F.col("ends")[1])
-    value = F.when(F.col("anomaly_score") >= F.col("ends")[0], F.col("anomaly_score"))
-    counts = near.groupBy("trade_date", "history_trades", value.alias("value")).count()
-    up_to = F.sum("count").over(Window.partitionBy("trade_date").orderBy(F.asc_nulls_first("value")))
-    reached = counts.withColumn("up_to", up_to).where("up_to >= (99 * history_trades + 99) div 100")
-    return reached.groupBy("trade_date", "history_trades").agg(F.min("value").alias("threshold"))
+    counts = materialize(scored.sparkSession, score_counts(scored), "score-counts")
+    histories = counts.select(F.date_sub("date", days).alias("from_date"), F.date_sub("date", 1).alias("to_date"))
+    found = period_thresholds(scored, counts, histories)
+    return found.select(F.date_add("to_date", 1).alias("trade_date"), F.col("trades").alias("history_trades"), "threshold")
 
 
 def walk_forward_flags(spark: SparkSession, sf_dir: str, days: int = 7) -> DataFrame:
     """Trades that a threshold renewed daily from the days before would have flagged."""
-    scores = _scored(spark, sf_dir).select(utc_date("ts").alias("trade_date"), "anomaly_score")
+    scored = _scored(spark, sf_dir)
+    scores = scored.select(utc_date("ts").alias("trade_date"), "anomaly_score")
     flagged = F.count(F.when(F.col("anomaly_score") >= F.col("threshold"), 1))
-    return scores.join(renewed_thresholds(scores, days), "trade_date").groupBy("trade_date", "history_trades", "threshold").agg(
+    return scores.join(renewed_thresholds(scored, days), "trade_date").groupBy("trade_date", "history_trades", "threshold").agg(
         F.count("*").alias("trades"), flagged.alias("flagged"), (flagged / F.count("*")).alias("flag_rate"))

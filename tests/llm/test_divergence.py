@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tickscope.llm import divergence, queries
 from tickscope.llm.divergence import SharedTrees, shares, source_divergence
@@ -52,6 +54,15 @@ def test_report_equals_pricing_every_term(spark, scratch, monkeypatch, block_ter
     assert source_divergence(documents.limit(0), f"{scratch}/e").count() == 0
 
 
+def test_terms_are_dealt_out_once_for_all_counts(spark):
+    documents = spark.createDataFrame([("en", "a", "tea Tea cake"), ("en", "b", "tea"), ("en", "b", None)], "lang string, source string, text string")
+    counts = divergence.term_counts(documents)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("en", "a", "", 0, 1), ("en", "a", "tea", 2, 1), ("en", "a", "cake", 1, 1), ("en", "b", "", 0, 2), ("en", "b", "tea", 1, 1)}
+    spread = counts.withColumn("spread", F.sum("documents").over(Window.partitionBy("lang", "term")))
+    assert spread._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_equal_subtrees_are_one_node():
     position = np.tile(np.arange(64), 3)
     value = np.concatenate([np.arange(64) % 4, np.arange(64) % 4, np.arange(64) % 8]) + 1

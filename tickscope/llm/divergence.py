@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,36 +44,49 @@ def term_counts(documents: DataFrame) -> DataFrame:
     """Occurrences and documents of every term: lang, source, term, n, documents.
 
     Terms are runs of letters and of signs beyond ASCII, with A to Z in lower
-    case. A source's documents without any term give a row with an empty term.
-    Nulls in text, lang and source count as empty.
+    case. Every source also has a row with an empty term, which never occurs.
+    Nulls in text, lang and source count as empty. All rows of a language's term
+    lie in one partition.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Both counters of a group meet new terms in the same order.
         occurrences, held, size = {}, {}, 0
 
-        def counted() -> pd.DataFrame:
-            rows = [(*group, term, n, held[group][term]) for group, terms in occurrences.items() for term, n in terms.items()]
-            frame = pd.DataFrame(rows, columns=["lang", "source", "term", "n", "documents"])
-            return frame.assign(term=[t.decode() for t in frame["term"]])
+        def counted() -> pa.RecordBatch:
+            sizes = [len(terms) for terms in occurrences.values()]
+            group = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            lang, source = (pa.array(names, pa.string()).take(group) for names in zip(*occurrences, strict=True))
+            term = pa.array(list(chain.from_iterable(occurrences.values())), pa.string())
+            n, holding = (
+                pa.array(np.fromiter(chain.from_iterable(terms.values() for terms in counts.values()), np.int64, len(term)))
+                for counts in (occurrences, held))
+            return pa.RecordBatch.from_arrays([lang, source, term, n, holding], ["lang", "source", "term", "n", "documents"])
 
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
-                terms = Counter(text.encode().translate(TERM_BYTES).split(b" "))
-                terms[b""] = 0
-                group = occurrences.setdefault((lang, source), Counter())
+            for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text")), strict=True):
+                terms = text.translate(TERM_BYTES).split()
+                group = occurrences.get((lang, source))
+                if group is None:
+                    group = occurrences[lang, source] = Counter({b"": 0})
+                    held[lang, source] = Counter({b"": 0})
+                    size += 1
                 size -= len(group)
                 group.update(terms)
                 size += len(group)
-                held.setdefault((lang, source), Counter()).update(terms.keys())
+                holding = held[lang, source]
+                holding.update(dict.fromkeys(terms).keys())
+                holding[b""] += 1
                 if size > COUNTED_TERMS:
                     yield counted()
                     occurrences, held, size = {}, {}, 0
         if occurrences:
             yield counted()
 
-    texts = documents.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    found = texts.mapInPandas(count, "lang string, source string, term string, n long, documents long")
-    return found.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    texts = documents.select(
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")], F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    found = texts.mapInArrow(count, "lang string, source string, term string, n long, documents long")
+    return found.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
 
 def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -193,15 +208,16 @@ def source_divergence(documents: DataFrame, folder: str, min_documents: int = 3,
     folder that all executors reach.
     """
     work = Workspace(folder)
-    counts = work.keep(term_counts(documents), "counts")
-    spread = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
-    terms = spread.where((F.col("documents") >= min_documents) & (F.col("term") != "")).select("lang", "term")
-    used = work.keep(counts.where("n > 0").join(terms, ["lang", "term"]).select("lang", "source", "term", "n"), "used")
-
-    vocabulary = used.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("n_terms"))
-    totals = used.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    groups = counts.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left").select(
-        "lang", "source", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_terms", F.lit(0)).alias("n_terms"))
+    # A term's sources lie side by side: the first one stands for the term where terms are counted.
+    sources = Window.partitionBy("lang", "term")
+    counts = term_counts(documents).withColumn("place", F.row_number().over(sources.orderBy("source")))
+    spread = counts.withColumn("spread", F.sum("documents").over(sources)).where((F.col("spread") >= min_documents) | (F.col("term") == ""))
+    opens = ((F.col("place") == 1) & (F.col("term") != "")).cast("int")
+    kept = work.keep(spread.select("lang", "source", "term", "n", opens.alias("opens")), "used")
+
+    groups = kept.groupBy("lang", "source").agg(F.sum("n").alias("n"), F.sum("opens").alias("opens"))
+    groups = work.keep(groups.select("lang", "source", "n", F.sum("opens").over(Window.partitionBy("lang")).alias("n_terms")), "groups")
+    used = kept.where("term != ''")
     # Twice as many blocks as full ones would need, so that hashing overfills none.
     blocks = groups.select("lang", F.ceil((F.col("n_terms") + 1) * 2 / block_terms).alias("blocks")).distinct()
     leaves = used.join(blocks, "lang").select("lang", F.pmod(F.xxhash64("term"), "blocks").alias("block"), "source", "term", "n", F.lit(0).alias("n_terms"))

@@ -42,8 +42,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's packed token ids: doc_id, n_tokens, ids."""
-    return encode_documents(spark, docs, tokenizer_file(), decode=False).drop("decoded")
+    """Each document's packed token ids and the text they decode to: doc_id, n_tokens, ids, decoded."""
+    return encode_documents(spark, docs, tokenizer_file())
 
 
 STAGES = [

@@ -160,6 +160,14 @@ def test_main_text_inside_wrappers_named_after_other_parts(name):
     assert model.main_text(f"<body>{plain}{aside}") == text
 
 
+def test_pipeline_decodes_what_it_encodes(spark, scratch):
+    texts = {1: "Tea, and  cake.\n", 2: "Où est l'été? 漢字 😀", 3: "", 4: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = corpus_pipeline.tokenize(spark, docs, scratch).collect()
+    assert {r.doc_id: r.decoded for r in rows} == {i: text or "" for i, text in texts.items()}
+    assert all(len(r.ids) == 4 * r.n_tokens and bool(r.ids) == bool(texts[r.doc_id]) for r in rows)
+
+
 def test_pipeline_keeps_columns_and_filters(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))

@@ -19,14 +19,15 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Splits a text into words: contractions, letters, digits, other signs, each
 # with at most one leading space, and white space.
@@ -43,7 +44,8 @@ KEPT_PAIRS = 1_000_000
 # Tokens that are decoded in one step.
 DECODE_STEP = 1 << 20
 
-ENCODED_TYPE = "struct<ids binary, decoded string>"
+# Documents whose ids and texts a task holds before it passes them on.
+ENCODED_AT_ONCE = 200
 
 
 def _byte_letters() -> dict[str, int]:
@@ -249,29 +251,24 @@ def read_definition(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
-def encoded(spark: SparkSession, text: Column, definition: str, decode: bool = True) -> Column:
-    """A column of the packed ids of ``text`` and, if asked for, what they decode to."""
-    shared = spark.sparkContext.broadcast(definition)  # one vocabulary: a few megabytes
-
-    @F.pandas_udf(ENCODED_TYPE)
-    def run(texts: pd.Series) -> pd.DataFrame:
-        codec = codec_of(shared.value)
-        ids = [codec.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [codec.decode(i) if decode else None for i in ids]})
-
-    return run(text)
-
-
 def encode_documents(spark: SparkSession, documents: DataFrame, tokenizer_path: str, decode: bool = True) -> DataFrame:
     """Every document's id, packed token ids, token count and decoded text.
 
     Columns: doc_id, n_tokens, ids (binary, four bytes a token), decoded (null
     unless ``decode``). Other columns of ``documents`` are not read. Repeated rows give repeated results.
     """
-    definition = read_definition(spark, tokenizer_path)
-    return documents.select("doc_id", encoded(spark, F.col("text"), definition, decode).alias("e")).select(
-        "doc_id",
-        (F.length("e.ids") / 4).cast("long").alias("n_tokens"),
-        F.col("e.ids").alias("ids"),
-        F.col("e.decoded").alias("decoded"),
-    )
+    shared = spark.sparkContext.broadcast(read_definition(spark, tokenizer_path))  # one vocabulary: a few megabytes
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = codec_of(shared.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ENCODED_AT_ONCE):
+                rows = batch.slice(start, ENCODED_AT_ONCE)
+                ids = [codec.encode(text) for text in rows.column("text").to_pylist()]
+                decoded = [codec.decode(i) if decode else None for i in ids]
+                columns = [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids", "decoded"])
+
+    texts = documents.select("doc_id", "text")
+    schema = StructType([texts.schema["doc_id"]]).add("n_tokens", "long").add("ids", "binary").add("decoded", "string")
+    return texts.mapInArrow(run, schema)
